@@ -91,3 +91,10 @@ def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(first.isNull()).alias("null_first"),
         ))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect): rows and NULL first columns per table.
+LOAD_TYPED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {SCHEMAS[name].fields[0].name} IS NULL) AS null_first FROM {name}"
+    for name in TABLE_NAMES)
