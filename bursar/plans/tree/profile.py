@@ -10,6 +10,8 @@ derived from the children.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -238,23 +240,36 @@ def sibling_rank(acts: DataFrame) -> DataFrame:
     return p.select("m_id", "parent_m_id", F.row_number().over(order).alias("rank"))
 
 
-def renumber(acts: DataFrame, walk: DataFrame | None = None) -> DataFrame:
+def renumber(acts: DataFrame, tops: DataFrame | None = None) -> DataFrame:
     """``(m_id, mer_code, new_code)``: dotted codes rebuilt from positions.
 
     A root is ``1``; a child is its parent's new code, a dot and its rank
-    among the parent's children by ``m_id``. The code is assembled from the
-    walk up to the root (one short list per row, bounded by the depth); rows
-    whose walk ends at an orphan or a cycle keep their code.
+    among the parent's children by ``m_id``. Codes are assigned top-down one
+    level at a time, each level joining only its own rows to the sibling
+    ranks. Rows not reached from a root (orphans, rows on or below a cycle)
+    keep their code. With ``tops`` (a frame of ``start_id``) only the
+    subtrees below those rows are recoded, the tops keeping their own codes.
     """
-    walk = walk if walk is not None else ancestors(acts)
-    ranks = sibling_rank(acts).select(F.col("m_id").alias("anc_id"), "rank")
-    roots = acts.select(F.col("m_id").alias("anc_id"), F.col("mer_parent").isNull().alias("_root"))
-    steps = walk.join(roots, "anc_id").join(ranks, "anc_id", "left")
-    path = steps.groupBy("start_id").agg(
-        F.max(F.struct("distance", "_root")).alias("_top"),
-        F.sort_array(F.collect_list(F.struct(F.col("distance"), F.col("rank"))), asc=False).alias("_p"))
-    code = F.concat_ws(".", F.lit("1"), F.transform(
-        F.filter("_p", lambda s: s["rank"].isNotNull()), lambda s: s["rank"].cast("string")))
-    out = acts.select("m_id", "mer_code").join(path, acts.m_id == path.start_id, "left")
-    return out.select("m_id", "mer_code",
-                      F.when(F.col("_top._root"), code).otherwise(F.col("mer_code")).alias("new_code"))
+    ranks = cut_lineage(sibling_rank(acts))
+    if tops is None:
+        frontier = acts.where(F.col("mer_parent").isNull()).select("m_id", F.lit("1").alias("new_code"))
+    else:
+        frontier = (tops.select(F.col("start_id").alias("m_id")).distinct()
+                    .join(acts.select("m_id", F.col("mer_code").alias("new_code")), "m_id"))
+    frontier = cut_lineage(frontier)
+    levels = [frontier]
+    while True:
+        seen = reduce(DataFrame.unionByName, levels).select("m_id")
+        step = (frontier.withColumnRenamed("m_id", "parent_m_id").join(ranks, "parent_m_id")
+                .select("m_id", F.concat_ws(".", "new_code", F.col("rank").cast("string")).alias("new_code"))
+                .join(seen, "m_id", "left_anti"))
+        step = cut_lineage(step)
+        if step.isEmpty():
+            break
+        levels.append(step)
+        frontier = step
+    codes = reduce(DataFrame.unionByName, levels)
+    if tops is not None:
+        codes = codes.join(tops.select(F.col("start_id").alias("m_id")), "m_id", "left_anti")
+    out = acts.select("m_id", "mer_code").join(codes, "m_id", "left")
+    return out.select("m_id", "mer_code", F.coalesce("new_code", "mer_code").alias("new_code"))
