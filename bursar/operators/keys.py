@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bursar.operators.lineage import cut_lineage
+
 
 def assign_keys(df: DataFrame, order: Sequence[str | Column], start: Column | int,
                 name: str) -> DataFrame:
@@ -24,7 +26,8 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], start: Column | in
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part").orderBy(*order_cols)
-    ranged = ranged.withColumn("_local", F.row_number().over(local))
+    # materialised once: the rows feed both the numbering and the partition sizes
+    ranged = cut_lineage(ranged.withColumn("_local", F.row_number().over(local)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: the offsets table is bounded by the partition count
