@@ -1,12 +1,21 @@
 """Lineage cutting for iterative jobs.
 
-Loops that grow a frame level by level (tree walks, bottom-up roll-ups) write
-each level to the session's shared checkpoint folder, so the plan stays small
-and a lost executor re-reads the checkpoint instead of replaying every level.
+Two ways, both writing below the session's shared checkpoint folder so a
+lost executor re-reads files instead of replaying earlier steps:
+
+* ``cut_lineage`` checkpoints a frame. Used for the levels of one loop
+  (tree walks, roll-ups), which all derive from one fixed input.
+* ``stage_table`` writes a Parquet table and continues from a plain scan of
+  it. Used between chained changes (waves of a change log): a checkpointed
+  frame keeps its origin plan's statistics and constraints, which would grow
+  with every chained step and make planning ever slower; a re-read table
+  starts clean and its size is known to the planner.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from bursar.session import checkpoint_root
@@ -16,3 +25,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and return the re-read frame."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder below the checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/bursar-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

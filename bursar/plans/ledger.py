@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bursar.functions.columns import norm_code, on_dates
@@ -132,6 +132,34 @@ def daily_distinct_clients(entries: DataFrame, lg_k: int = 14) -> DataFrame:
             .agg(F.hll_sketch_estimate(sketch).cast("double").alias("clients_estimate")))
 
 
+def running_totals(entries: DataFrame) -> DataFrame:
+    """Per client and currency, the running total of amounts after every entry.
+
+    Entries (each ``tran_id`` once, client not NULL, currency trimmed and
+    upper-cased; a NULL amount adds nothing) are ordered by ``(tran_time,
+    tran_id)``. The running sum is computed per (client, currency, day) and
+    offset by the totals of the earlier days, a per-day table bounded by the
+    calendar, so a client holding a large share of the ledger is spread over
+    one task per active day instead of one task.
+    """
+    key = ["client_id", "currency", "day"]
+    e = (entries.where(F.col("client_id").isNotNull())
+         .select("tran_id", "client_id", "tran_time", F.to_date("tran_time").alias("day"),
+                 norm_code("currency").alias("currency"), "amount",
+                 F.coalesce(F.col("amount"), F.lit(0)).alias("_amt"))
+         .repartition("client_id", "day")
+         .dropDuplicates(["client_id", "day", "tran_id"]))
+    in_day = Window.partitionBy(*key).orderBy("tran_time", "tran_id").rowsBetween(Window.unboundedPreceding, 0)
+    e = e.withColumn("_in", F.sum("_amt").over(in_day))
+    days = e.groupBy(*key).agg(F.sum("_amt").alias("_day"))
+    earlier = (Window.partitionBy("client_id", "currency").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("_base", F.coalesce(F.sum("_day").over(earlier), F.lit(0)))
+    out = e.join(days.select(*key, "_base"), key)
+    return out.select("client_id", "currency", "tran_id", "tran_time", "amount",
+                      (F.col("_base") + F.col("_in")).cast("decimal(28,1)").alias("running_total"))
+
+
 # --- jobs over a data folder --------------------------------------------------------
 
 def ledger_latest_activity(spark: SparkSession, data_dir: str, doc_type: str = "P") -> DataFrame:
@@ -167,6 +195,10 @@ def client_monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_turnover(read_table(spark, data_dir, "ledger_entries"))
 
 
+def client_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return running_totals(read_table(spark, data_dir, "ledger_entries"))
+
+
 def approx_daily_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_distinct_clients(read_table(spark, data_dir, "ledger_entries"))
 
@@ -233,3 +265,12 @@ SELECT client_id, CAST(date_trunc('month', tran_time) AS DATE) AS month, currenc
        count(*) AS entries, sum(amount) AS total
 FROM e GROUP BY 1, 2, 3
 """
+
+RUNNING_TOTAL_SQL = """
+WITH e AS (SELECT DISTINCT tran_id, client_id, tran_time, upper(trim(currency)) AS currency, amount
+           FROM ledger_entries WHERE client_id IS NOT NULL)
+SELECT client_id, currency, tran_id, tran_time, amount,
+       CAST(sum(coalesce(amount, 0)) OVER (PARTITION BY client_id, currency ORDER BY tran_time, tran_id
+                              ROWS UNBOUNDED PRECEDING) AS DECIMAL(28, 1)) AS running_total
+FROM e
+"""

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bursar.operators.lineage import cut_lineage
+from bursar.operators.lineage import stage_table
 from bursar.plans.tree import changes
 from bursar.plans.tree.profile import AMOUNT
 
@@ -36,12 +36,12 @@ def apply_log(acts: DataFrame, members: DataFrame, holders: DataFrame, log: Data
 
     Returns the final activities and links and one outcome per entry.
     """
-    staged = cut_lineage(log.select(*LOG_COLS).withColumn(
+    staged = stage_table(log.select(*LOG_COLS).withColumn(
         "wave", F.row_number().over(Window.partitionBy("mer_name").orderBy("seq"))))
     waves = staged.agg(F.max("wave")).first()[0] or 0
     outcomes = []
     for wave in range(1, waves + 1):
-        batch = cut_lineage(_resolve(acts, staged.where(F.col("wave") == wave)))
+        batch = stage_table(_resolve(acts, staged.where(F.col("wave") == wave)))
         present = {r.op for r in batch.select("op").distinct().collect()}  # at most six names
         missing = batch.where(F.col("op").isin(*OPS[1:]) & F.col("m_id").isNull())
         outcomes.append(missing.select("seq", F.lit("not_found").alias("status")))
@@ -49,27 +49,27 @@ def apply_log(acts: DataFrame, members: DataFrame, holders: DataFrame, log: Data
         if "add_activity" in present:
             req = batch.where(F.col("op") == "add_activity").select(*changes.ADD_REQUEST_COLS)
             res = changes.add_activities(acts, members, req)
-            acts, members = cut_lineage(res.activities), cut_lineage(res.members)
-            outcomes.append(cut_lineage(res.outcomes.select("seq", "status")))
+            acts, members = stage_table(res.activities), stage_table(res.members)
+            outcomes.append(stage_table(res.outcomes.select("seq", "status")))
         if "delete_activity" in present:
             req = found.where(F.col("op") == "delete_activity")
             res = changes.delete_activities(acts, members, req.select("m_id"))
-            acts, members = cut_lineage(res.activities), cut_lineage(res.members)
+            acts, members = stage_table(res.activities), stage_table(res.members)
             outcomes.append(req.select("seq", F.lit("applied").alias("status")))
         if "update_amount" in present:
             req = found.where(F.col("op") == "update_amount")
             res = changes.update_amounts(acts, req.select("m_id", F.col("amount").cast(AMOUNT).alias("req")))
-            acts = cut_lineage(res.activities)
+            acts = stage_table(res.activities)
             outcomes.append(req.join(res.outcomes.select("m_id", "status"), "m_id").select("seq", "status"))
         if "add_participant" in present:
             req = found.where(F.col("op") == "add_participant").select("seq", "m_id", "usr_id", "amount")
             res = changes.add_participants(acts, members, holders, req)
-            acts, members = cut_lineage(res.activities), cut_lineage(res.members)
-            outcomes.append(cut_lineage(res.outcomes.select("seq", "status")))
+            acts, members = stage_table(res.activities), stage_table(res.members)
+            outcomes.append(stage_table(res.outcomes.select("seq", "status")))
         if "remove_participant" in present:
             req = found.where(F.col("op") == "remove_participant")
             res = changes.remove_participants(acts, members, req.select(F.col("m_id").alias("mer_id"), "usr_id"))
-            members = cut_lineage(res.members)
+            members = stage_table(res.members)
             outcomes.append(req.join(res.outcomes.select(F.col("mer_id").alias("m_id"), "usr_id", "status"),
                                      ["m_id", "usr_id"]).select("seq", "status"))
         if "replace_participant" in present:
@@ -77,7 +77,7 @@ def apply_log(acts: DataFrame, members: DataFrame, holders: DataFrame, log: Data
                 F.col("seq").alias("req_id"), F.col("m_id").alias("mer_id"), F.col("usr_id").alias("old_usr"),
                 F.col("new_usr_id").alias("new_usr"))
             res = changes.replace_participants(members, holders, req, acts)
-            members = cut_lineage(res.members)
+            members = stage_table(res.members)
             outcomes.append(res.outcomes.select(F.col("req_id").alias("seq"), "status"))
     out = reduce(DataFrame.unionByName, outcomes) if outcomes else None
     return changes.TreeChange(acts, members, out)

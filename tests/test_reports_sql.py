@@ -15,6 +15,7 @@ CASES = [
     (ledger.ledger_busy_streaks, ledger.BUSY_STREAKS_SQL, True),
     (ledger.ledger_busy_streaks_as_written, ledger.BUSY_STREAKS_AS_WRITTEN_SQL, True),
     (ledger.client_monthly_turnover, ledger.MONTHLY_TURNOVER_SQL, False),
+    (ledger.client_running_total, ledger.RUNNING_TOTAL_SQL, False),
     (library.library_titles_under, library.TITLES_UNDER_SQL, True),
     (library.library_living_authors, library.LIVING_AUTHORS_SQL, True),
     (library.library_living_authors_as_written, library.LIVING_AUTHORS_AS_WRITTEN_SQL, False),
