@@ -29,7 +29,7 @@ def greeting_counts(holders: DataFrame) -> DataFrame:
 
 
 def greeting_counts_as_written(holders: DataFrame, firms: DataFrame) -> DataFrame:
-    """The original count: distinct first names of holders attached to an existing firm."""
+    """The legacy greeting count: distinct first names of holders attached to an existing firm."""
     staff = holders.join(firms.select("firm_id"), "firm_id", "left_semi")
     return staff.agg(F.count_distinct("first_name").alias("messages"))
 
@@ -83,7 +83,7 @@ def top_firms(holders: DataFrame, firms: DataFrame, orders: DataFrame,
 
 def top_firms_as_written(holders: DataFrame, firms: DataFrame, orders: DataFrame,
                          threshold=1000000) -> DataFrame:
-    """The original gift list: all dates, firms grouped by name and address."""
+    """The legacy gift list: all dates, firms grouped by name and address."""
     totals = _staff_totals(holders, firms, _orders(orders))
     return (totals.join(firms, "firm_id")
             .groupBy("name", "address").agg(F.sum("total").alias("total"))

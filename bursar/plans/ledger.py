@@ -50,7 +50,7 @@ def latest_activity(holders: DataFrame, documents: DataFrame, entries: DataFrame
 
 
 def latest_activity_as_written(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """The original report: inner joins, ties kept, no client id (a multiset)."""
+    """The legacy report: inner joins, ties kept, no client id (a multiset)."""
     docs = documents.where((F.col("doc_type") == "P") & F.col("doc_date").isNotNull())
     doc_day = docs.groupBy("client_id").agg(F.max("doc_date").alias("_dd"))
     tran_at = entries.groupBy("client_id").agg(F.max("tran_time").alias("_tt"))
@@ -155,7 +155,10 @@ def running_totals(entries: DataFrame) -> DataFrame:
     earlier = (Window.partitionBy("client_id", "currency").orderBy("day")
                .rowsBetween(Window.unboundedPreceding, -1))
     days = days.withColumn("_base", F.coalesce(F.sum("_day").over(earlier), F.lit(0)))
-    out = e.join(days.select(*key, "_base"), key)
+    d = days.select(*[F.col(c).alias(f"_d_{c}") for c in key], "_base")
+    # NULL currency is its own group, so the join back must treat NULLs as equal
+    cond = [e[c].eqNullSafe(d[f"_d_{c}"]) for c in key]
+    out = e.join(d, cond)
     return out.select("client_id", "currency", "tran_id", "tran_time", "amount",
                       (F.col("_base") + F.col("_in")).cast("decimal(28,1)").alias("running_total"))
 
@@ -187,7 +190,7 @@ def ledger_busy_streaks(spark: SparkSession, data_dir: str, min_count: int = 60)
 
 
 def ledger_busy_streaks_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original strict comparison: more than 60 entries a day."""
+    """The legacy strict comparison: more than 60 entries a day."""
     return busy_streaks(read_table(spark, data_dir, "ledger_entries"), 61)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bursar.operators.relational import group_max_rows
 from bursar.sources.tables import read_table
 
-DETECTIVES = "Детективы"  # the genre named in the original question ("detective stories")
+DETECTIVES = "Детективы"  # the genre of the living-authors report: detective stories
 
 
 def titles_under(books: DataFrame, limit=100000) -> DataFrame:
@@ -35,7 +35,7 @@ def living_authors(books: DataFrame, genre: str = DETECTIVES) -> DataFrame:
 
 
 def living_authors_as_written(books: DataFrame) -> DataFrame:
-    """The original query: genres starting with K to T, authors grouped by name."""
+    """The legacy report: genres starting with K to T, authors grouped by name."""
     sel = books.where(F.col("author_died").isNull() & F.col("genre").rlike("^[K-T]"))
     return sel.groupBy("author_name").agg(F.count(F.lit(1)).alias("books"))
 
@@ -108,7 +108,7 @@ def free_sections(sections: DataFrame, books: DataFrame, loans: DataFrame) -> Da
 
 
 def free_sections_as_written(sections: DataFrame) -> DataFrame:
-    """The original query: sections whose limit is not set."""
+    """The legacy report: sections whose limit is not set."""
     return sections.where(F.col("max_count").isNull()).select("section_id", "rack_name", "section_no")
 
 

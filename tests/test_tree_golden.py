@@ -39,6 +39,7 @@ def members(spark):
 
 @pytest.fixture()
 def holders(spark):
+    # made-up holders for the test
     return frame(spark, "account_holders", [(u, n, n, n, None, "F", None)
                                             for u, n in ((ANN, "ann"), (BOB, "bob"), (CY, "cy"))])
 
