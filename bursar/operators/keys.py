@@ -36,3 +36,23 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], start: Column | in
     out = ranged.join(F.broadcast(offsets), "_part")
     return (out.withColumn(name, (start_col + F.col("_off") + F.col("_local") - 1).cast("bigint"))
             .drop("_part", "_local", "_off"))
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each ``group`` following ``order`` (which must be total).
+
+    Equivalent to ``row_number`` over a window per group, without sorting a
+    large group in one task: rows are range-partitioned on ``group + order``
+    (a large group spans several partitions), numbered per (group, partition),
+    and offset by the sizes of the group's earlier partitions, a table with at
+    most one row per group and partition.
+    """
+    cols = [F.col(c) for c in list(group) + list(order)]
+    ranged = cut_lineage(df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id()))
+    local = Window.partitionBy(*group, "_part").orderBy(*order)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    sizes = ranged.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    out = numbered.join(offsets, list(group) + ["_part"])
+    return out.withColumn(name, F.col("_off") + F.col("_local")).drop("_part", "_local", "_off")

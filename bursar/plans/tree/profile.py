@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bursar.functions.columns import null_safe_min
+from bursar.operators.keys import rank_within
 from bursar.operators.lineage import cut_lineage
 from bursar.plans.tree.forest import (
     ancestors, child_edges, child_stats, descendants, on_downward_cycle, on_upward_cycle,
@@ -236,8 +237,7 @@ AUDIT_RULES = ("root_not_fixed", "overspent", "only_child", "inner_participant",
 def sibling_rank(acts: DataFrame) -> DataFrame:
     """``(m_id, parent_m_id, rank)``: position among the parent's children in ``m_id`` order."""
     p = parent_ids(acts).where(F.col("parent_m_id").isNotNull())
-    order = Window.partitionBy("parent_m_id").orderBy("m_id")
-    return p.select("m_id", "parent_m_id", F.row_number().over(order).alias("rank"))
+    return rank_within(p.select("m_id", "parent_m_id"), ["parent_m_id"], ["m_id"], "rank")
 
 
 def renumber(acts: DataFrame, tops: DataFrame | None = None) -> DataFrame:
