@@ -95,12 +95,17 @@ def _positions(valid: DataFrame, extremes: bool) -> DataFrame:
         t = (t.withColumn("_lo_in", F.min("_in").over(rest_of_day))
               .withColumn("_hi_in", F.max("_in").over(rest_of_day)))
 
+    # the day table also carries the day's cash flow: every branch then reads the same columns of the
+    # shuffled trades, so the shuffle is computed once and reused
     days = t.groupBy(*_DAY).agg(
         F.sum("signed_qty").alias("_day_qty"),
-        F.min("_in").alias("_day_min"), F.max("_in").alias("_day_max"))
+        F.min("_in").alias("_day_min"), F.max("_in").alias("_day_max"),
+        F.sum((F.col("signed_qty") * F.col("price")).cast(T.DecimalType(38, 4))).alias("_day_flow"))
     earlier = Window.partitionBy("stock_id").orderBy("trade_date").rowsBetween(_UNBOUNDED, -1)
     days = days.withColumn("_base", F.coalesce(F.sum("_day_qty").over(earlier), F.lit(0)))
-    keep = [*_DAY, "_base"]
+    through = Window.partitionBy("stock_id").orderBy("trade_date").rowsBetween(_UNBOUNDED, 0)
+    days = days.withColumn("flow_through_day", F.sum("_day_flow").over(through))
+    keep = [*_DAY, "_base", "flow_through_day"]
     if extremes:
         later = (Window.partitionBy("stock_id").orderBy(F.desc("trade_date"))
                  .rowsBetween(_UNBOUNDED, -1))
@@ -173,10 +178,13 @@ def position_report(trades: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF) -
     """Per stock: open quantity, average cost of open lots, realised and unrealised result."""
     t = trades_with_open_qty(trades, as_of)
     dec = T.DecimalType(38, 4)
+    # cash flow up to the last trading day comes from the per-day table, which therefore reads the
+    # same columns of the shuffled trades as the per-trade branch (one shuffle, reused)
     per_stock = t.groupBy("stock_id").agg(
         F.sum("signed_qty").alias("qty"),
         F.sum((F.col("open_qty") * F.col("price")).cast(dec)).alias("cost"),
-        F.sum((F.col("signed_qty") * F.col("price")).cast(dec)).alias("flow"))
+        F.max(F.struct("trade_date", "flow_through_day")).alias("_last"))
+    per_stock = per_stock.select("stock_id", "qty", "cost", F.col("_last.flow_through_day").alias("flow"))
     q = latest_quote(quotes, as_of)
     out = (stock_directory(trades, quotes)
            .join(per_stock, "stock_id", "left")
