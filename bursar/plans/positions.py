@@ -23,6 +23,8 @@ spread over many tasks, one per trading day, instead of one task per stock.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -194,9 +196,22 @@ def position_report(trades: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF) -
 
 
 def save_positions(df: DataFrame, path: str) -> DataFrame:
-    """Clear the positions table at ``path`` and write ``df`` to it; returns the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(POSITIONS_SCHEMA).parquet(path)
+    """Replace the contents of the positions table at ``path`` with ``df``; returns the stored rows.
+
+    Each write is a new version folder below ``path`` and readers see only the
+    newest version, so replacing the table never deletes earlier files.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/version={version}")
+    return read_positions_table(df.sparkSession, path)
+
+
+def read_positions_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of the positions table at ``path`` (its newest version)."""
+    versions = spark.read.schema(T.StructType(POSITIONS_SCHEMA.fields + [
+        T.StructField("version", T.StringType())])).parquet(path)
+    newest = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == newest).drop("version")
 
 
 # --- realised result per trade ------------------------------------------------

@@ -5,8 +5,8 @@ per-day totals live in aggregation state, so a late entry still lands in its
 own day however late it arrives. Both states sit in the checkpoint folder:
 a stopped job resumes from its last committed batch. Each batch writes the
 days it changed into its own ``batch=<id>`` folder (a replayed batch
-overwrites its folder), and readers take each day's row from its latest
-batch.
+appends identical rows, which readers ignore), and readers take each day's
+row from its latest batch.
 
 Lateness is unbounded by contract, so the de-duplication state keeps every
 id; with a known lateness bound a watermark on ``tran_time`` would let
@@ -40,7 +40,8 @@ def run_daily_counts(spark: SparkSession, source: str, out_path: str, checkpoint
     stream = read_stream(spark, "ledger_entries", source, max_files_per_trigger)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        # a replayed batch appends the same rows again; readers keep one copy
+        changed.write.mode("append").parquet(f"{out_path}/batch={batch_id}")
 
     query = (daily_counts_query(stream).writeStream.outputMode("update")
              .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -50,7 +51,7 @@ def run_daily_counts(spark: SparkSession, source: str, out_path: str, checkpoint
 
 def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Current per-day counts: each day's row from the latest batch that changed it."""
-    rows = spark.read.parquet(out_path)
+    rows = spark.read.parquet(out_path).dropDuplicates(["batch", "day"])
     latest = Window.partitionBy("day").orderBy(F.desc("batch"))
     return (rows.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
             .select("day", "entries",

@@ -3,7 +3,7 @@
 Trades may arrive late (earlier dates, higher ids) and more than once. The
 stream drops repeated ``trade_id``s with de-duplication state and appends
 each batch of new trades to a trade store, one ``batch=<id>`` folder per
-batch (a replayed batch overwrites its own folder). After each batch the
+batch (a replayed batch appends identical rows, counted once). After each batch the
 positions are recomputed from the store in (trade_date, trade_id) order, so
 arrival order never matters, and written as that batch's positions
 snapshot. The checkpoint folder holds the source progress and the
@@ -34,14 +34,15 @@ def run_trade_positions(spark: SparkSession, source: str, quotes: DataFrame, sto
     stream = read_stream(spark, "trades", source, max_files_per_trigger).dropDuplicates(["trade_id"])
 
     def apply_batch(new_trades: DataFrame, batch_id: int) -> None:
-        new_trades.write.mode("overwrite").parquet(f"{store}/trades/batch={batch_id}")
+        # a replayed batch appends the same trades again; the report counts each trade_id once
+        new_trades.write.mode("append").parquet(f"{store}/trades/batch={batch_id}")
         trades = (spark.read.schema(_with_batch(SCHEMAS["trades"])).parquet(f"{store}/trades")
                   .where(F.col("batch") <= batch_id).drop("batch"))
         as_of = trades.agg(F.max("trade_date")).first()[0]
         if as_of is None:
             return
         report = position_report(trades, quotes, as_of)
-        report.write.mode("overwrite").parquet(f"{store}/positions/batch={batch_id}")
+        report.write.mode("append").parquet(f"{store}/positions/batch={batch_id}")
 
     query = (stream.writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -52,7 +53,7 @@ def read_positions(spark: SparkSession, store: str) -> DataFrame:
     """The positions snapshot of the latest batch."""
     snaps = spark.read.schema(_with_batch(POSITIONS_SCHEMA)).parquet(f"{store}/positions")
     last = snaps.agg(F.max("batch")).scalar()
-    return snaps.where(F.col("batch") == last).drop("batch")
+    return snaps.where(F.col("batch") == last).drop("batch").dropDuplicates(["stock_id"])
 
 
 def stream_trade_positions(spark: SparkSession, data_dir: str) -> DataFrame:
