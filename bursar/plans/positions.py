@@ -176,6 +176,29 @@ def _report_columns(qty, cost, flow, quote) -> list:
     ]
 
 
+def position_state(trades: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per traded stock, the exact LIFO state at ``as_of``: ``qty``, lot ``cost`` and cash ``flow``.
+
+    The report follows from it: average = cost / qty, realised = cost - flow,
+    unrealised = quote * qty - cost.
+    """
+    t = trades_with_open_qty(trades, as_of)
+    dec = T.DecimalType(38, 4)
+    per_stock = t.groupBy("stock_id").agg(
+        F.sum("signed_qty").alias("qty"),
+        F.sum((F.col("open_qty") * F.col("price")).cast(dec)).alias("cost"),
+        F.max(F.struct("trade_date", "flow_through_day")).alias("_last"))
+    return per_stock.select("stock_id", "qty", "cost", F.col("_last.flow_through_day").alias("flow"))
+
+
+def report_from_state(state: DataFrame, stocks: DataFrame, quotes: DataFrame, as_of) -> DataFrame:
+    """The position report for ``stocks`` from their ``position_state`` and the quotes up to ``as_of``."""
+    q = latest_quote(quotes, as_of)
+    out = stocks.join(state, "stock_id", "left").join(q, "stock_id", "left")
+    return out.select("stock_id", *_report_columns(F.col("qty"), F.col("cost"), F.col("flow"),
+                                                   F.col("quote_price")))
+
+
 def position_report(trades: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per stock: open quantity, average cost of open lots, realised and unrealised result."""
     t = trades_with_open_qty(trades, as_of)
