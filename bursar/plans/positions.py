@@ -184,6 +184,8 @@ def position_state(trades: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """
     t = trades_with_open_qty(trades, as_of)
     dec = T.DecimalType(38, 4)
+    # the cash flow up to the last trading day comes from the per-day table, which therefore reads
+    # the same columns of the shuffled trades as the per-trade branch: one shuffle, reused
     per_stock = t.groupBy("stock_id").agg(
         F.sum("signed_qty").alias("qty"),
         F.sum((F.col("open_qty") * F.col("price")).cast(dec)).alias("cost"),
@@ -200,22 +202,9 @@ def report_from_state(state: DataFrame, stocks: DataFrame, quotes: DataFrame, as
 
 
 def position_report(trades: DataFrame, quotes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per stock: open quantity, average cost of open lots, realised and unrealised result."""
-    t = trades_with_open_qty(trades, as_of)
-    dec = T.DecimalType(38, 4)
-    # cash flow up to the last trading day comes from the per-day table, which therefore reads the
-    # same columns of the shuffled trades as the per-trade branch (one shuffle, reused)
-    per_stock = t.groupBy("stock_id").agg(
-        F.sum("signed_qty").alias("qty"),
-        F.sum((F.col("open_qty") * F.col("price")).cast(dec)).alias("cost"),
-        F.max(F.struct("trade_date", "flow_through_day")).alias("_last"))
-    per_stock = per_stock.select("stock_id", "qty", "cost", F.col("_last.flow_through_day").alias("flow"))
-    q = latest_quote(quotes, as_of)
-    out = (stock_directory(trades, quotes)
-           .join(per_stock, "stock_id", "left")
-           .join(q, "stock_id", "left"))
-    return out.select("stock_id", *_report_columns(F.col("qty"), F.col("cost"), F.col("flow"),
-                                                   F.col("quote_price")))
+    """Per stock in trades or quotes: open quantity, average cost of open lots, realised and
+    unrealised result at ``as_of``."""
+    return report_from_state(position_state(trades, as_of), stock_directory(trades, quotes), quotes, as_of)
 
 
 def save_positions(df: DataFrame, path: str) -> DataFrame:
