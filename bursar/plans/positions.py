@@ -511,3 +511,35 @@ days AS (SELECT f.stock_id, CAST(g.day AS DATE) AS day
 SELECT days.stock_id, days.day, qd.price, days.day = qd.quote_date AS quoted
 FROM days ASOF LEFT JOIN qd ON days.stock_id = qd.stock_id AND days.day >= qd.quote_date
 """
+
+POSITION_HISTORY_SQL = f"""
+WITH ends AS (SELECT CAST(last_day(g.d) AS DATE) AS as_of
+              FROM generate_series(DATE '2019-01-01', DATE '2022-12-01', INTERVAL 1 MONTH) AS g(d)),
+v AS ({_VALID_TRADES_SQL}),
+x AS (SELECT ends.as_of, v.* FROM ends JOIN v ON v.trade_date <= ends.as_of),
+p AS (SELECT *, sum(q) OVER (PARTITION BY as_of, stock_id ORDER BY trade_date, trade_id
+                             ROWS UNBOUNDED PRECEDING) AS pos FROM x),
+e AS (SELECT *, pos - q AS b,
+             min(pos) OVER (PARTITION BY as_of, stock_id ORDER BY trade_date DESC, trade_id DESC
+                            ROWS UNBOUNDED PRECEDING) AS lo,
+             max(pos) OVER (PARTITION BY as_of, stock_id ORDER BY trade_date DESC, trade_id DESC
+                            ROWS UNBOUNDED PRECEDING) AS hi FROM p),
+agg AS (SELECT as_of, stock_id, sum(q) AS qty,
+               sum(CASE WHEN q > 0 THEN greatest(0, lo - greatest(b, 0))
+                        ELSE least(0, hi - least(b, 0)) END * price) AS cost,
+               sum(q * price) AS flow
+        FROM e GROUP BY as_of, stock_id),
+qd AS (SELECT stock_id, quote_date, max(price) AS price FROM quotes WHERE price IS NOT NULL
+       GROUP BY stock_id, quote_date),
+ql AS (SELECT ends.as_of, qd.stock_id, arg_max(qd.price, qd.quote_date) AS quote
+       FROM ends JOIN qd ON qd.quote_date <= ends.as_of GROUP BY ends.as_of, qd.stock_id),
+s AS (SELECT stock_id FROM trades UNION SELECT stock_id FROM quotes)
+SELECT ends.as_of, s.stock_id,
+       CAST(coalesce(qty, 0) AS BIGINT) AS quantity,
+       CASE WHEN coalesce(qty, 0) <> 0 THEN CAST(cost AS DOUBLE) / qty END AS avg_price,
+       CAST(coalesce(cost - flow, 0) AS DOUBLE) AS realized,
+       CASE WHEN coalesce(qty, 0) = 0 THEN 0.0 ELSE CAST(quote * qty - cost AS DOUBLE) END AS unrealized
+FROM ends CROSS JOIN s
+LEFT JOIN agg ON agg.as_of = ends.as_of AND agg.stock_id = s.stock_id
+LEFT JOIN ql ON ql.as_of = ends.as_of AND ql.stock_id = s.stock_id
+"""

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from bursar.plans import positions as P
 from tests.helpers import close, d, frame, rows_of
@@ -137,3 +138,34 @@ def test_matches_plain_stack(spark, seed):
         last[r["stock_id"]] = r["cumulative"]
     for sid, (_, _, realized) in want.items():
         assert close(last[sid], realized)
+
+
+def _rows_by_stock(df):
+    return {r["stock_id"]: r for r in df.collect()}
+
+
+def test_month_end_history_equals_report_at_each_month_end(spark, odd_dir):
+    from bursar.sources.tables import read_table
+    trades, quotes = read_table(spark, odd_dir, "trades"), read_table(spark, odd_dir, "quotes")
+    hist = P.position_history(trades, quotes, "2019-01-31", "2022-12-31")
+    for as_of in ("2019-03-31", "2020-02-29", "2021-06-30", "2022-12-31"):
+        got = _rows_by_stock(hist.where(F.col("as_of") == as_of).drop("as_of"))
+        want = _rows_by_stock(P.position_report(trades, quotes, as_of))
+        assert got.keys() == want.keys()
+        for sid, w in want.items():
+            g = got[sid]
+            assert g["quantity"] == w["quantity"]
+            for col in ("avg_price", "realized", "unrealized"):
+                assert close(g[col], w[col]), (as_of, sid, col, g[col], w[col])
+
+
+def test_realized_by_trade_adds_up_to_report(spark, odd_dir):
+    from bursar.sources.tables import read_table
+    trades, quotes = read_table(spark, odd_dir, "trades"), read_table(spark, odd_dir, "quotes")
+    per_trade = P.realized_by_trade(trades, "2021-12-31").collect()
+    last = {}
+    for r in sorted(per_trade, key=lambda r: (r["stock_id"], r["trade_date"], r["trade_id"])):
+        last[r["stock_id"]] = r["cumulative"]
+    report = _rows_by_stock(P.position_report(trades, quotes, "2021-12-31"))
+    for sid, cum in last.items():
+        assert close(cum, report[sid]["realized"], tol=1e-6)

@@ -13,6 +13,7 @@ CASES = [
     (P.trade_running_position, P.RUNNING_POSITION_SQL),
     (P.quote_asof_lookup, P.QUOTE_ASOF_SQL),
     (P.daily_quote_series, P.DAILY_QUOTE_FILL_SQL),
+    (P.position_history_month_end, P.POSITION_HISTORY_SQL),
 ]
 
 
