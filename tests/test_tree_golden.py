@@ -164,3 +164,46 @@ def test_cycle_and_orphan_handled(spark, acts):
     assert {(2000, "cycle"), (2001, "cycle"), (2002, "orphan")} <= rules
     codes = by_id(profile.renumber(allacts), "new_code")
     assert codes[2000] == "1" and codes[2002] == "1"
+
+
+def test_collapse_merges_whole_chain(spark):
+    # root -> a (sole child) -> b (sole child) -> c, d
+    chain = frame(spark, "activities", [
+        (1, "C", "1", None, 10, 1, 2020, 2020, Decimal(9), 1),
+        (2, "C", "1.1", 10, 20, 1, 2020, 2020, Decimal(9), 0),
+        (3, "C", "1.1.1", 20, 30, 1, 2020, 2020, Decimal(9), 0),
+        (4, "C", "1.1.1.1", 30, 40, 1, 2020, 2020, Decimal(4), 0),
+        (5, "C", "1.1.1.2", 30, 50, 1, 2020, 2020, Decimal(5), 0),
+    ])
+    links = frame(spark, "activity_members", [(1, 3, ANN)])
+    out = changes.collapse_only_children(chain, links)
+    rows = {r.m_id: r for r in out.activities.collect()}
+    assert set(rows) == {1, 4, 5}
+    assert (rows[4].mer_parent, rows[4].mer_code) == (10, "1.1")
+    assert (rows[5].mer_parent, rows[5].mer_code) == (10, "1.2")
+    assert [(r.mtu_id, r.mer_id) for r in out.members.collect()] == [(1, 1)]
+
+
+def test_change_log_equals_one_by_one(spark, acts, members, holders):
+    from bursar.plans.tree.log import LOG_COLS, apply_log
+
+    def entry(seq, op, code, usr=None, amount=None):
+        return (seq, op, "P", code, None, None, None, None, None, None, None, usr, None,
+                None if amount is None else Decimal(amount))
+
+    log = spark.createDataFrame(
+        [entry(1, "add_participant", "1.2", CY, 100), entry(2, "update_amount", "1.1.1.1", amount=120),
+         entry(3, "delete_activity", "1.1.2")],
+        "seq long, op string, mer_name string, mer_code string, parent_name string, parent_code string, "
+        "cp long, year_start int, year_stop int, fin decimal(18,4), type_fin int, usr_id long, "
+        "new_usr_id long, amount decimal(18,4)").select(*LOG_COLS)
+    batch = apply_log(acts, members, holders, log)
+    a, m = acts, members
+    step = changes.add_participants(a, m, holders, spark.createDataFrame(
+        [(1, 1002, CY, Decimal(100))], "seq long, m_id long, usr_id long, amount decimal(18,4)"))
+    a, m = step.activities, step.members
+    a = changes.update_amounts(a, spark.createDataFrame([(1005, Decimal(120))], "m_id long, req decimal(18,4)")).activities
+    step = changes.delete_activities(a, m, spark.createDataFrame([(1004,)], "m_id long"))
+    a, m = step.activities, step.members
+    assert sorted(map(tuple, batch.activities.collect())) == sorted(map(tuple, a.collect()))
+    assert sorted(map(tuple, batch.members.collect())) == sorted(map(tuple, m.collect()))
