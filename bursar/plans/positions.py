@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bursar.functions.columns import as_date, month_ends, norm_code
+from bursar.operators.lineage import cut_lineage
 from bursar.operators.relational import latest_per_group
 from bursar.sources.tables import read_table
 from bursar.session import work_path
@@ -232,52 +233,136 @@ _REALIZED_SCHEMA = T.StructType([
     T.StructField("stock_id", T.LongType()),
     T.StructField("trade_id", T.LongType()),
     T.StructField("trade_date", T.DateType()),
-    T.StructField("realized", T.DoubleType()),
-    T.StructField("cumulative", T.DoubleType()),
+    T.StructField("realized_units", T.LongType()),
 ])
 
 _PRICE_SCALE = 10_000  # prices carry four decimal places
 
 
-def _lifo_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one stock's trades against a LIFO stack of lots (exact integer arithmetic)."""
-    pdf = pdf.sort_values(["trade_date", "trade_id"], kind="mergesort")
-    stack: list[list[int]] = []  # [signed open quantity, scaled price]
-    realized_out, cum_out = [], []
-    cum = 0
-    for q, p in zip(pdf["signed_qty"].tolist(), pdf["price_units"].tolist()):
-        realized = 0
-        rest = q
-        while rest and stack and (stack[-1][0] > 0) != (rest > 0):
-            lot = stack[-1]
-            closed = min(abs(rest), abs(lot[0]))
-            realized += (p - lot[1]) * closed if lot[0] > 0 else (lot[1] - p) * closed
-            lot[0] += closed if lot[0] < 0 else -closed
-            rest += closed if rest < 0 else -closed
-            if lot[0] == 0:
-                stack.pop()
-        if rest:
-            stack.append([rest, p])
-        cum += realized
-        realized_out.append(realized / _PRICE_SCALE)
-        cum_out.append(cum / _PRICE_SCALE)
-    return pd.DataFrame({
-        "stock_id": pdf["stock_id"].to_numpy(), "trade_id": pdf["trade_id"].to_numpy(),
-        "trade_date": pdf["trade_date"].to_numpy(),
-        "realized": realized_out, "cumulative": cum_out})
+def _month_replayer():
+    """The per-(stock, month) replay, built inside a function so that Spark ships it to the Python
+    workers by value and they need not import this package."""
+    scale_free_sort = ["kind", "trade_date", "trade_id"]
+
+    def _replay_month(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Replay one stock-month: push the incoming lots (oldest first), then match its trades LIFO.
+
+        Rows with ``kind`` 0 are incoming lots (their remaining signed quantity),
+        rows with ``kind`` 1 the month's trades. Exact integer arithmetic on
+        prices scaled to units of 1/10000.
+        """
+        pdf = pdf.sort_values(scale_free_sort, kind="mergesort")
+        stack: list[list[int]] = []  # [signed open quantity, scaled price]
+        out_ids, out_dates, out_real = [], [], []
+        for kind, tid, day, q, p in zip(pdf["kind"].tolist(), pdf["trade_id"].tolist(),
+                                        pdf["trade_date"].tolist(), pdf["qty"].tolist(),
+                                        pdf["price_units"].tolist()):
+            if kind == 0:
+                stack.append([q, p])
+                continue
+            realized = 0
+            rest = q
+            while rest and stack and (stack[-1][0] > 0) != (rest > 0):
+                lot = stack[-1]
+                closed = min(abs(rest), abs(lot[0]))
+                realized += (p - lot[1]) * closed if lot[0] > 0 else (lot[1] - p) * closed
+                lot[0] += closed if lot[0] < 0 else -closed
+                rest += closed if rest < 0 else -closed
+                if lot[0] == 0:
+                    stack.pop()
+            if rest:
+                stack.append([rest, p])
+            out_ids.append(tid)
+            out_dates.append(day)
+            out_real.append(realized)
+        return pd.DataFrame({"stock_id": [pdf["stock_id"].iloc[0]] * len(out_ids), "trade_id": out_ids,
+                             "trade_date": out_dates, "realized_units": out_real})
+
+    return _replay_month
+
+
+def _with_month_extremes(t: DataFrame) -> DataFrame:
+    """Trades with ``_m`` (month) and ``_lo_m``/``_hi_m``: min/max position from the trade to the
+    end of its month, built from the per-(stock, day) chunks."""
+    t = t.withColumn("_m", F.trunc("trade_date", "month"))
+    rest_of_day = Window.partitionBy(*_DAY).orderBy(F.desc("trade_id")).rowsBetween(_UNBOUNDED, 0)
+    t = (t.withColumn("_lo_d", F.min("position").over(rest_of_day))
+          .withColumn("_hi_d", F.max("position").over(rest_of_day)))
+    days = t.groupBy("stock_id", "trade_date", "_m").agg(
+        F.min("position").alias("_dmin"), F.max("position").alias("_dmax"))
+    later_days = (Window.partitionBy("stock_id", "_m").orderBy(F.desc("trade_date"))
+                  .rowsBetween(_UNBOUNDED, -1))
+    days = (days.withColumn("_lo_dm", F.min("_dmin").over(later_days))
+                .withColumn("_hi_dm", F.max("_dmax").over(later_days)))
+    t = t.join(days.select(*_DAY, "_lo_dm", "_hi_dm"), _DAY)
+    return (t.withColumn("_lo_m", F.least("_lo_d", "_lo_dm"))
+             .withColumn("_hi_m", F.greatest("_hi_d", "_hi_dm"))
+             .drop("_lo_d", "_hi_d", "_lo_dm", "_hi_dm"))
 
 
 def realized_by_trade(trades: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Profit each valid trade realises against the LIFO lots it closes, and the running total.
 
-    Which lots a trade closes depends on the whole history of the stock, so
-    this is the one job that replays the log: one Arrow batch per stock with
-    only four narrow columns, folded in order with exact integer prices.
+    Which lots a trade closes depends on the stack it meets, so trades are
+    replayed, but per (stock, month) instead of per stock. A month can only
+    close levels of its incoming stack above its lowest position (or below
+    its highest, when short); the closed form gives every earlier lot's
+    remaining band at the start of each month, so each month receives just
+    the incoming lots it consumes. Each lot is consumed completely in at most
+    one month and at most one lot per month is consumed partly, so the lots
+    sent to the months add up to about the number of lots plus months; a
+    stock holding a large share of the trades is spread over its months.
     """
-    v = valid_trades(trades, as_of).select(
-        "stock_id", "trade_id", "trade_date", "signed_qty",
-        (F.col("price") * _PRICE_SCALE).cast("bigint").alias("price_units"))
-    return v.groupBy("stock_id").applyInPandas(_lifo_fold, _REALIZED_SCHEMA)
+    base_t = _with_month_extremes(_positions(valid_trades(trades, as_of), extremes=False))
+    # the trades feed three branches (month table, candidate lots, the months' own trades): written once
+    t = cut_lineage(base_t.withColumn("price_units", (F.col("price") * _PRICE_SCALE).cast("bigint")))
+    months = t.groupBy("stock_id", "_m").agg(F.min("position").alias("_mmin"),
+                                             F.max("position").alias("_mmax"))
+    # months strictly between a lot's month and a later month: running extremes over at most one
+    # row per (stock, month, later month), bounded by the number of months squared per stock
+    pairs = (months.select("stock_id", F.col("_m").alias("_b"), F.col("_mmin").alias("_bmin"),
+                           F.col("_mmax").alias("_bmax"))
+             .join(months.select("stock_id", F.col("_m").alias("_a"), F.col("_mmin").alias("_amin"),
+                                 F.col("_mmax").alias("_amax")), "stock_id")
+             .where(F.col("_a") < F.col("_b")))
+    between = (Window.partitionBy("stock_id", "_b").orderBy(F.desc("_a"))
+               .rowsBetween(_UNBOUNDED, -1))
+    pairs = (pairs.withColumn("_lo_between", F.min("_amin").over(between))
+                  .withColumn("_hi_between", F.max("_amax").over(between)))
+    # every lot still open at the end of its own month, sent to each later month of its stock
+    b = F.col("before")
+    lots = t.select(
+        "stock_id", "trade_id", "trade_date", "signed_qty", "price_units", F.col("_m").alias("_a"),
+        "_lo_m", "_hi_m",
+        F.greatest(b, F.lit(0)).alias("_base_long"), F.least(b, F.lit(0)).alias("_base_short"))
+    lots = lots.where(F.when(F.col("signed_qty") > 0, F.col("_lo_m") > F.col("_base_long"))
+                       .otherwise(F.col("_hi_m") < F.col("_base_short")))
+    incoming = lots.join(pairs, ["stock_id", "_a"])
+    top = F.least("_lo_m", "_lo_between")
+    bottom = F.greatest("_hi_m", "_hi_between")
+    rem = F.when(F.col("signed_qty") > 0, F.greatest(F.lit(0), top - F.col("_base_long"))) \
+        .otherwise(F.least(F.lit(0), bottom - F.col("_base_short")))
+    touched = F.when(F.col("signed_qty") > 0, top > F.greatest("_bmin", F.lit(0))) \
+        .otherwise(bottom < F.least("_bmax", F.lit(0)))
+    incoming = (incoming.withColumn("qty", rem).where((F.col("qty") != 0) & touched)
+                .select("stock_id", F.col("_b").alias("_m"), F.lit(0).alias("kind"), "trade_id",
+                        "trade_date", "qty", "price_units"))
+    own = t.select("stock_id", "_m", F.lit(1).alias("kind"), "trade_id", "trade_date",
+                   F.col("signed_qty").alias("qty"), "price_units")
+    per_trade = (incoming.unionByName(own).groupBy("stock_id", "_m")
+                 .applyInPandas(_month_replayer(), _REALIZED_SCHEMA)
+                 .withColumn("_m", F.trunc("trade_date", "month")))
+    # running total: within the month, plus the totals of the stock's earlier months
+    in_month = (Window.partitionBy("stock_id", "_m").orderBy("trade_date", "trade_id")
+                .rowsBetween(_UNBOUNDED, 0))
+    per_trade = per_trade.withColumn("_cum_m", F.sum("realized_units").over(in_month))
+    totals = per_trade.groupBy("stock_id", "_m").agg(F.sum("realized_units").alias("_tot"))
+    earlier = Window.partitionBy("stock_id").orderBy("_m").rowsBetween(_UNBOUNDED, -1)
+    totals = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)))
+    out = per_trade.join(totals.select("stock_id", "_m", "_off"), ["stock_id", "_m"])
+    return out.select("stock_id", "trade_id", "trade_date",
+                      (F.col("realized_units") / _PRICE_SCALE).alias("realized"),
+                      ((F.col("_off") + F.col("_cum_m")) / _PRICE_SCALE).alias("cumulative"))
 
 
 # --- quotes -----------------------------------------------------------------

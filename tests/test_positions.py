@@ -169,3 +169,47 @@ def test_realized_by_trade_adds_up_to_report(spark, odd_dir):
     report = _rows_by_stock(P.position_report(trades, quotes, "2021-12-31"))
     for sid, cum in last.items():
         assert close(cum, report[sid]["realized"], tol=1e-6)
+
+
+def _stack_per_trade(rows):
+    """Plain per-stock LIFO stack: realised result of every trade, in (stock, date, id) order."""
+    out, stacks = {}, {}
+    for tid, sid, day, side, qty, price in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        stack = stacks.setdefault(sid, [])
+        q, p, realized, rest = (qty if side == "B" else -qty), int(price), 0, None
+        rest = q
+        while rest and stack and (stack[-1][0] > 0) != (rest > 0):
+            lot = stack[-1]
+            n = min(abs(rest), abs(lot[0]))
+            realized += (p - lot[1]) * n if lot[0] > 0 else (lot[1] - p) * n
+            lot[0] += n if lot[0] < 0 else -n
+            rest += n if rest < 0 else -n
+            if lot[0] == 0:
+                stack.pop()
+        if rest:
+            stack.append([rest, p])
+        out[tid] = realized
+    return out
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_realized_per_trade_matches_stack_over_months(spark, seed):
+    import datetime as dt
+    rnd = random.Random(seed)
+    rows, tid = [], 0
+    for sid in (1, 2):
+        for _ in range(rnd.randint(150, 300)):
+            tid += 1
+            day = dt.date(2021, 1, 1) + dt.timedelta(days=rnd.randint(0, 360))
+            # long runs of one side make lots live across months and positions cross zero
+            side = "B" if rnd.random() < (0.7 if (tid // 40) % 2 else 0.3) else "S"
+            rows.append((tid, sid, day, side, rnd.randint(1, 25), str(rnd.randint(1, 60))))
+    got = {r["trade_id"]: r for r in P.realized_by_trade(trades_frame(spark, rows), "2021-12-31").collect()}
+    want = _stack_per_trade(rows)
+    assert set(got) == set(want)
+    for t, w in want.items():
+        assert close(got[t]["realized"], w), (t, got[t]["realized"], w)
+    running = {}
+    for r in sorted(got.values(), key=lambda r: (r["stock_id"], r["trade_date"], r["trade_id"])):
+        running[r["stock_id"]] = running.get(r["stock_id"], 0) + want[r["trade_id"]]
+        assert close(r["cumulative"], running[r["stock_id"]])
