@@ -1,16 +1,17 @@
 """LIFO positions kept current while trades stream in.
 
-Trades may arrive late (earlier dates, higher ids) and more than once. The
-stream drops repeated ``trade_id``s with de-duplication state. Each batch
-appends its new trades to a trade store bucketed by stock, then re-matches
+Trades may arrive late (earlier dates, higher ids) and more than once. Each
+batch appends its new trades to a trade store bucketed by stock, then re-matches
 only the stocks that received trades, reading only their buckets, in
 (trade_date, trade_id) order, so arrival order never matters. The exact
 per-stock state (quantity, lot cost, cash flow) of the other stocks is
 carried over, and every stock is re-priced at the latest quote up to the
 newest trade date seen. Each batch writes a new state and positions snapshot
 named by its batch id; a replayed batch appends identical rows, which
-readers ignore. The checkpoint folder holds the source progress and the
-de-duplication state, so a restarted job continues from its last batch.
+readers ignore. A re-delivered trade is an identical copy and is counted
+once when its stock is re-matched, so no de-duplication state is kept; the
+checkpoint folder holds the source progress, and a restarted job continues
+from its last batch.
 """
 
 from __future__ import annotations
@@ -58,7 +59,9 @@ def _previous_state(spark: SparkSession, store: str, batch_id: int) -> DataFrame
 def run_trade_positions(spark: SparkSession, source: str, quotes: DataFrame, store: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Process all trades delivered at ``source`` so far, then stop (resumable)."""
-    stream = read_stream(spark, "trades", source, max_files_per_trigger).dropDuplicates(["trade_id"])
+    # no streaming de-duplication state: re-matching a stock reads its whole bucket and counts each
+    # trade_id once, so a re-delivered trade (an identical copy) never counts twice
+    stream = read_stream(spark, "trades", source, max_files_per_trigger)
     trades_schema = T.StructType(SCHEMAS["trades"].fields + [T.StructField("bucket", T.IntegerType()),
                                                             T.StructField("batch", T.LongType())])
 

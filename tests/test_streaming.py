@@ -41,6 +41,8 @@ def test_daily_counts_survive_restart(spark, odd_dir, tmp_path):
     flat = _flatten(src)
     ledger_counts.run_daily_counts(spark, flat, out, ck, max_files_per_trigger=1)
     _deliver(entries, src, 4, 2, 4)
+    # the first slice is delivered a second time, so copies of entries arrive in a later batch
+    entries.where(F.col("_slice") == 0).drop("_slice").coalesce(1).write.parquet(os.path.join(src, "part-09"))
     _flatten(src)
     ledger_counts.run_daily_counts(spark, flat, out, ck, max_files_per_trigger=1)
     got = ledger_counts.read_daily_counts(spark, out)
@@ -55,6 +57,8 @@ def test_trade_positions_survive_restart(spark, odd_dir, tmp_path):
     flat = _flatten(src)
     trade_positions.run_trade_positions(spark, flat, quotes, store, ck, max_files_per_trigger=1)
     _deliver(trades, src, 3, 1, 3)
+    # the first slice is delivered a second time, so copies of trades arrive in a later batch
+    trades.where(F.col("_slice") == 0).drop("_slice").coalesce(1).write.parquet(os.path.join(src, "part-09"))
     _flatten(src)
     trade_positions.run_trade_positions(spark, flat, quotes, store, ck, max_files_per_trigger=1)
     got = {r["stock_id"]: r for r in trade_positions.read_positions(spark, store).collect()}
