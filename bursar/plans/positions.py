@@ -430,21 +430,8 @@ def position_history(trades: DataFrame, quotes: DataFrame, start, stop) -> DataF
     ends_arr = F.array(*[F.lit(e) for e in ends])
     dec = T.DecimalType(38, 4)
     t = _positions(valid_trades(trades, ends[-1]), extremes=False)
-    t = t.withColumn("_m", F.last_day("trade_date"))
-
-    # suffix extremes within the trade's own month: rest of its day, then later days of the month
-    rest_of_day = Window.partitionBy(*_DAY).orderBy(F.desc("trade_id")).rowsBetween(_UNBOUNDED, 0)
-    t = (t.withColumn("_lo_d", F.min("position").over(rest_of_day))
-          .withColumn("_hi_d", F.max("position").over(rest_of_day)))
-    days = t.groupBy("stock_id", "trade_date", "_m").agg(
-        F.min("position").alias("_dmin"), F.max("position").alias("_dmax"))
-    later_days = (Window.partitionBy("stock_id", "_m").orderBy(F.desc("trade_date"))
-                  .rowsBetween(_UNBOUNDED, -1))
-    days = (days.withColumn("_lo_dm", F.min("_dmin").over(later_days))
-                .withColumn("_hi_dm", F.max("_dmax").over(later_days)))
-    t = t.join(days.select(*_DAY, "_lo_dm", "_hi_dm"), _DAY)
-    t = (t.withColumn("_lo_m", F.least("_lo_d", "_lo_dm"))
-          .withColumn("_hi_m", F.greatest("_hi_d", "_hi_dm")))
+    # suffix extremes within the trade's own month; _m is the month's last day here
+    t = _with_month_extremes(t).withColumn("_m", F.last_day("_m"))
 
     months = t.groupBy("stock_id", "_m").agg(
         F.min("position").alias("_mmin"), F.max("position").alias("_mmax"),
