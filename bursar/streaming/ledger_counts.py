@@ -8,9 +8,9 @@ days it changed into its own ``batch=<id>`` folder (a replayed batch
 appends identical rows, which readers ignore), and readers take each day's
 row from its latest batch.
 
-Lateness is unbounded by contract, so the de-duplication state keeps every
-id; with a known lateness bound a watermark on ``tran_time`` would let
-Spark drop old ids.
+Lateness is unbounded by default, so the de-duplication state keeps every
+id; given a lateness bound (``max_lateness``) a watermark on ``tran_time``
+lets Spark drop old ids.
 """
 
 from __future__ import annotations
@@ -26,16 +26,29 @@ from bursar.streaming.sources import read_stream
 TOTAL = "decimal(28,1)"
 
 
-def daily_counts_query(entries: DataFrame) -> DataFrame:
-    """The streaming aggregate: distinct entries and commission per calendar day."""
+def daily_counts_query(entries: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """The streaming aggregate: distinct entries and commission per calendar day.
+
+    With ``max_lateness`` (for example ``"7 days"``) a watermark on
+    ``tran_time`` lets Spark drop de-duplication state for ids older than
+    that, at the price of ignoring entries later than the bound.
+    """
     commission = F.when(norm_code("tran_type") == "C", F.col("amount"))
-    return (entries.dropDuplicates(["tran_id"])
+    if max_lateness:
+        # watermarks need a zoned timestamp; copies share tran_time, so keying on id and event time
+        # still drops copies and lets the state expire with the watermark
+        entries = (entries.withColumn("_event_time", F.col("tran_time").cast("timestamp"))
+                   .withWatermark("_event_time", max_lateness))
+        unique = entries.dropDuplicates(["tran_id", "_event_time"])
+    else:
+        unique = entries.dropDuplicates(["tran_id"])
+    return (unique
             .groupBy(F.to_date("tran_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("entries"), F.sum(commission).alias("commission")))
 
 
 def run_daily_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int | None = None, max_lateness: str | None = None) -> None:
     """Process everything delivered at ``source`` so far, then stop (resumable)."""
     stream = read_stream(spark, "ledger_entries", source, max_files_per_trigger)
 
@@ -43,7 +56,7 @@ def run_daily_counts(spark: SparkSession, source: str, out_path: str, checkpoint
         # a replayed batch appends the same rows again; readers keep one copy
         changed.write.mode("append").parquet(f"{out_path}/batch={batch_id}")
 
-    query = (daily_counts_query(stream).writeStream.outputMode("update")
+    query = (daily_counts_query(stream, max_lateness).writeStream.outputMode("update")
              .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

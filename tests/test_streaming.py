@@ -68,3 +68,11 @@ def test_trade_positions_survive_restart(spark, odd_dir, tmp_path):
     assert got.keys() == want.keys()
     for sid, w in want.items():
         assert got[sid].asDict() == w.asDict()
+
+
+def test_daily_counts_with_lateness_bound(spark, small_dir, tmp_path):
+    # every entry is within a year of the newest one delivered before it in this data
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    ledger_counts.run_daily_counts(spark, os.path.join(small_dir, "ledger_entries.parquet"), out, ck,
+                                   max_lateness="3650 days")
+    assert_matches(ledger_counts.read_daily_counts(spark, out), ledger_counts.DAILY_COUNTS_SQL, small_dir)
