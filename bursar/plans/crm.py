@@ -8,7 +8,6 @@ Parquet reader as pushed filters.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
