@@ -207,3 +207,17 @@ def test_change_log_equals_one_by_one(spark, acts, members, holders):
     a, m = step.activities, step.members
     assert sorted(map(tuple, batch.activities.collect())) == sorted(map(tuple, a.collect()))
     assert sorted(map(tuple, batch.members.collect())) == sorted(map(tuple, m.collect()))
+
+
+def test_delete_with_siblings_left_rerolls_derived_ancestors(spark, acts, members):
+    # a third child under 1.1 so that two siblings remain after deleting 1.1.1
+    extra = frame(spark, "activities", [(1009, "P", "1.1.3", 2501, 2509, 1, 2021, 2021, Decimal(30), 0)])
+    tree = acts.unionByName(extra)
+    out = changes.delete_activities(tree, members, spark.createDataFrame([(1003,), (1006,)], "m_id long"))
+    rows = {r.m_id: r for r in out.activities.collect()}
+    assert 1003 not in rows and 1005 not in rows and 1006 not in rows
+    assert (rows[1004].mer_code, rows[1009].mer_code) == ("1.1.1", "1.1.2")
+    assert rows[1001].fin == 280          # derived 1.1 recomputed as 250 + 30
+    assert rows[1000].fin == 1000         # the fixed root keeps its amount
+    statuses = {r.m_id: r.status for r in out.outcomes.collect()}
+    assert statuses == {1003: "applied", 1006: "conflict"}
