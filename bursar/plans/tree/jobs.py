@@ -238,3 +238,18 @@ UNION ALL SELECT a.m_id, 'orphan' FROM activities a JOIN p USING (m_id)
   WHERE a.mer_parent IS NOT NULL AND p.pid IS NULL
 UNION ALL SELECT m_id, 'cycle' FROM cyc
 """
+
+SPLIT_BY_YEAR_SQL = """
+WITH leaves AS (
+  SELECT a.* FROM activities a
+  WHERE NOT EXISTS (SELECT 1 FROM activities c WHERE c.mer_parent = a.mer_node)
+    AND a.fin IS NOT NULL AND a.year_stop > a.year_start),
+y AS (SELECT l.m_id AS parent_m_id, l.mer_code, l.fin, l.type_fin, l.year_start, l.year_stop,
+             CAST(g.y AS INTEGER) AS year, l.year_stop - l.year_start + 1 AS n
+      FROM leaves l, generate_series(l.year_start, l.year_stop) AS g(y)),
+s AS (SELECT *, CAST(sign(fin) * floor(abs(fin) * 10000 / n) / 10000 AS DECIMAL(18, 4)) AS share FROM y)
+SELECT parent_m_id, year, mer_code || '.' || CAST(year - year_start + 1 AS VARCHAR) AS mer_code,
+       CAST(CASE WHEN year = year_stop THEN fin - share * (n - 1) ELSE share END AS DECIMAL(18, 4)) AS fin,
+       type_fin
+FROM s
+"""
