@@ -615,3 +615,28 @@ FROM ends CROSS JOIN s
 LEFT JOIN agg ON agg.as_of = ends.as_of AND agg.stock_id = s.stock_id
 LEFT JOIN ql ON ql.as_of = ends.as_of AND ql.stock_id = s.stock_id
 """
+
+STREAM_POSITIONS_SQL = POSITION_REPORT_SQL.replace(
+    f"DATE '{DEFAULT_AS_OF.isoformat()}'", "(SELECT max(trade_date) FROM trades)")
+
+# Quadratic by design (stack cost after every prefix), for small test tables only.
+REALIZED_BY_TRADE_SQL = f"""
+WITH v AS ({_VALID_TRADES_SQL} AND trade_date <= DATE '{DEFAULT_AS_OF.isoformat()}'),
+p AS (SELECT *, sum(q) OVER (PARTITION BY stock_id ORDER BY trade_date, trade_id ROWS UNBOUNDED PRECEDING) AS pos,
+             sum(q * price) OVER (PARTITION BY stock_id ORDER BY trade_date, trade_id ROWS UNBOUNDED PRECEDING) AS flow,
+             row_number() OVER (PARTITION BY stock_id ORDER BY trade_date, trade_id) AS rn FROM v),
+pairs AS (SELECT i.stock_id, i.rn AS ri, j.rn AS rj, j.q, j.price, j.pos - j.q AS b, j.pos
+          FROM p i JOIN p j ON i.stock_id = j.stock_id AND j.rn <= i.rn),
+w AS (SELECT *, min(pos) OVER (PARTITION BY stock_id, ri ORDER BY rj DESC ROWS UNBOUNDED PRECEDING) AS lo,
+                max(pos) OVER (PARTITION BY stock_id, ri ORDER BY rj DESC ROWS UNBOUNDED PRECEDING) AS hi
+      FROM pairs),
+c AS (SELECT stock_id, ri, sum(price * CASE WHEN q > 0 THEN greatest(0, lo - greatest(b, 0))
+                                            ELSE least(0, hi - least(b, 0)) END) AS cost
+      FROM w GROUP BY stock_id, ri),
+r AS (SELECT p.stock_id, p.trade_id, p.trade_date, p.q, p.price, p.flow, c.cost,
+             lag(c.cost, 1, 0) OVER (PARTITION BY p.stock_id ORDER BY p.rn) AS prev_cost
+      FROM p JOIN c ON c.stock_id = p.stock_id AND c.ri = p.rn)
+SELECT stock_id, trade_id, trade_date, CAST(cost - prev_cost - q * price AS DOUBLE) AS realized,
+       CAST(cost - flow AS DOUBLE) AS cumulative
+FROM r
+"""

@@ -14,6 +14,7 @@ CASES = [
     (P.quote_asof_lookup, P.QUOTE_ASOF_SQL),
     (P.daily_quote_series, P.DAILY_QUOTE_FILL_SQL),
     (P.position_history_month_end, P.POSITION_HISTORY_SQL),
+    (P.lifo_realized_by_trade, P.REALIZED_BY_TRADE_SQL),
 ]
 
 
@@ -22,3 +23,12 @@ CASES = [
 def test_matches_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     assert assert_matches(job(spark, data_dir), sql, data_dir) > 0
+
+
+def test_realized_by_trade_on_mid_tables(spark, mid_dir):
+    assert assert_matches(P.lifo_realized_by_trade(spark, mid_dir), P.REALIZED_BY_TRADE_SQL, mid_dir) > 0
+
+
+def test_stream_positions_equal_report_at_last_trade_date(spark, small_dir):
+    from bursar.streaming.trade_positions import stream_trade_positions
+    assert_matches(stream_trade_positions(spark, small_dir), P.STREAM_POSITIONS_SQL, small_dir)
