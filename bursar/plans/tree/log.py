@@ -50,12 +50,12 @@ def apply_log(acts: DataFrame, members: DataFrame, holders: DataFrame, log: Data
             req = batch.where(F.col("op") == "add_activity").select(*changes.ADD_REQUEST_COLS)
             res = changes.add_activities(acts, members, req)
             acts, members = stage_table(res.activities), stage_table(res.members)
-            outcomes.append(stage_table(res.outcomes.select("seq", "status")))
+            outcomes.append(res.outcomes.select("seq", "status"))
         if "delete_activity" in present:
             req = found.where(F.col("op") == "delete_activity")
             res = changes.delete_activities(acts, members, req.select("m_id"))
             acts, members = stage_table(res.activities), stage_table(res.members)
-            outcomes.append(req.select("seq", F.lit("applied").alias("status")))
+            outcomes.append(req.join(res.outcomes.select("m_id", "status"), "m_id").select("seq", "status"))
         if "update_amount" in present:
             req = found.where(F.col("op") == "update_amount")
             res = changes.update_amounts(acts, req.select("m_id", F.col("amount").cast(AMOUNT).alias("req")))
@@ -65,7 +65,7 @@ def apply_log(acts: DataFrame, members: DataFrame, holders: DataFrame, log: Data
             req = found.where(F.col("op") == "add_participant").select("seq", "m_id", "usr_id", "amount")
             res = changes.add_participants(acts, members, holders, req)
             acts, members = stage_table(res.activities), stage_table(res.members)
-            outcomes.append(stage_table(res.outcomes.select("seq", "status")))
+            outcomes.append(res.outcomes.select("seq", "status"))
         if "remove_participant" in present:
             req = found.where(F.col("op") == "remove_participant")
             res = changes.remove_participants(acts, members, req.select(F.col("m_id").alias("mer_id"), "usr_id"))
