@@ -14,15 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose repeated keys are identical copies.
-
-    Hash aggregation on the key with a map-side pre-aggregate, so re-delivered
-    rows are dropped before the shuffle where they meet in one task.
-    """
-    return df.dropDuplicates(list(keys))
-
-
 def latest_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
                      values: Sequence[str], prefix: str = "") -> DataFrame:
     """The row with the greatest ``order`` tuple per group, as ``group + values``.

@@ -52,7 +52,7 @@ def birthday_discount(holders: DataFrame, orders: DataFrame, year: int = 2021,
     Orders are summed per (customer, month, day) first, then equi-joined on
     those keys, so 29 February matches only 29 February.
     """
-    o = _orders(orders).where(in_year("ord_time", year))
+    o = _orders(orders.where(in_year("ord_time", year)))
     per_day = (o.groupBy("customer_id", F.month("ord_time").alias("_m"),
                          F.dayofmonth("ord_time").alias("_d"))
                .agg(F.sum("amount").alias("_amt")))
@@ -74,7 +74,7 @@ def _staff_totals(holders: DataFrame, firms: DataFrame, orders: DataFrame) -> Da
 def top_firms(holders: DataFrame, firms: DataFrame, orders: DataFrame,
               start="2021-01-01", stop="2021-12-31", threshold=1000000) -> DataFrame:
     """Firms whose staff ordered more than ``threshold`` in ``[start, stop]``."""
-    o = _orders(orders).where(on_dates("ord_time", start, stop))
+    o = _orders(orders.where(on_dates("ord_time", start, stop)))
     totals = _staff_totals(holders, firms, o).where(F.col("total") > F.lit(threshold))
     return totals.join(firms, "firm_id").select("firm_id", "name", "address", "total")
 
@@ -91,7 +91,7 @@ def top_firms_as_written(holders: DataFrame, firms: DataFrame, orders: DataFrame
 def top_buyers(holders: DataFrame, firms: DataFrame, orders: DataFrame,
                start="2021-12-01", stop="2021-12-31", k: int = 3) -> DataFrame:
     """The ``k`` largest buyers in the period: firms (staff summed) and private persons together."""
-    o = _orders(orders).where(on_dates("ord_time", start, stop))
+    o = _orders(orders.where(on_dates("ord_time", start, stop)))
     per_customer = o.groupBy("customer_id").agg(F.sum("amount").alias("_amt"))
     people = holders.select(F.col("holder_id").alias("customer_id"), "surname", "first_name", "firm_id")
     spent = per_customer.join(people, "customer_id")

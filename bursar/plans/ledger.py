@@ -49,20 +49,21 @@ def latest_activity(holders: DataFrame, documents: DataFrame, entries: DataFrame
                       "tran_amount", "tran_type", "tran_time")
 
 
+def _at_latest(rows: DataFrame, when: str) -> DataFrame:
+    """The rows of each client that hold its latest value of ``when``, ties included."""
+    return rows.join(rows.groupBy("client_id").agg(F.max(when).alias(when)), ["client_id", when], "left_semi")
+
+
 def latest_activity_as_written(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """The legacy report: inner joins, ties kept, no client id (a multiset)."""
-    docs = documents.where((F.col("doc_type") == "P") & F.col("doc_date").isNotNull())
-    doc_day = docs.groupBy("client_id").agg(F.max("doc_date").alias("_dd"))
-    tran_at = entries.groupBy("client_id").agg(F.max("tran_time").alias("_tt"))
-    core = doc_day.join(tran_at, "client_id")
-    top_docs = (docs.join(core, "client_id")
-                .where(F.col("doc_date") == F.col("_dd"))
-                .select("client_id", "number", "serial", "doc_date"))
-    top_trans = (entries.join(tran_at, "client_id")
-                 .where(F.col("tran_time") == F.col("_tt"))
-                 .select("client_id", "tran_id", "amount", "tran_type", "tran_time")
-                 .dropDuplicates(["tran_id"]))
-    return (top_docs.join(top_trans, "client_id")
+    """The legacy report: each client's newest passports paired with its newest transactions.
+
+    Ties are all kept, so two passports of one day and three transactions of
+    one moment give six rows. Clients lacking either side are left out, and no
+    client id is shown.
+    """
+    passports = _at_latest(documents.where(F.col("doc_type") == "P"), "doc_date")
+    transactions = _at_latest(entries, "tran_time").dropDuplicates(["tran_id"])
+    return (passports.join(transactions, "client_id")
             .select("number", "serial", "doc_date", "amount", "tran_type", "tran_time"))
 
 
@@ -222,18 +223,6 @@ FROM account_holders h LEFT JOIN d ON d.client_id = h.holder_id
 LEFT JOIN t ON t.client_id = h.holder_id
 """
 
-LATEST_ACTIVITY_AS_WRITTEN_SQL = """
-WITH doc_in AS (SELECT client_id, max(doc_date) AS dd FROM id_documents
-                WHERE doc_type = 'P' AND doc_date IS NOT NULL GROUP BY client_id),
-core AS (SELECT d.client_id, d.dd, max(t.tran_time) AS tt
-         FROM ledger_entries t JOIN doc_in d ON t.client_id = d.client_id GROUP BY d.client_id, d.dd),
-tr AS (SELECT DISTINCT tran_id, client_id, amount, tran_type, tran_time FROM ledger_entries)
-SELECT d.number, d.serial, d.doc_date, t.amount, t.tran_type, t.tran_time
-FROM core c
-JOIN id_documents d ON d.client_id = c.client_id AND d.doc_date = c.dd AND d.doc_type = 'P'
-JOIN tr t ON t.client_id = c.client_id AND t.tran_time = c.tt
-"""
-
 DAILY_COMMISSION_SQL = """
 WITH e AS (SELECT DISTINCT tran_id, tran_time, amount FROM ledger_entries
            WHERE upper(trim(tran_type)) = 'C'

@@ -45,9 +45,10 @@ def outlier_days(holders: DataFrame, orders: DataFrame, sigmas: float = 3.0,
     """
     o = unique_orders(orders).select("customer_id", "amount", F.to_date("ord_time").alias("order_date"))
     amt = F.col("amount").cast("double")
-    stats = o.groupBy("customer_id").agg(F.avg(amt).alias("_mean"), F.stddev_samp(amt).alias("_sd"))
+    stats = o.groupBy("customer_id").agg(F.avg(amt).alias("_mean"), F.stddev_samp(amt).alias("_sd"),
+                                          (F.min("amount") < F.max("amount")).alias("_varies"))
     flagged = o.join(stats, "customer_id").withColumn(
-        "_abnormal", F.coalesce(F.abs(amt - F.col("_mean")) > F.lit(sigmas) * F.col("_sd"), F.lit(False)))
+        "_abnormal", F.coalesce(F.col("_varies") & (F.abs(amt - F.col("_mean")) > F.lit(sigmas) * F.col("_sd")), F.lit(False)))
     per_day = (flagged.groupBy("customer_id", "order_date")
                .agg(F.min("amount").alias("min_amt"), F.max("amount").alias("max_amt"),
                     F.max(F.col("_abnormal").cast("int")).alias("_abn"))

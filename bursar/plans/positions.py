@@ -212,18 +212,21 @@ def save_positions(df: DataFrame, path: str) -> DataFrame:
     """Replace the contents of the positions table at ``path`` with ``df``; returns the stored rows.
 
     Each write is a new version folder below ``path`` and readers see only the
-    newest version, so replacing the table never deletes earlier files.
+    newest version, so replacing the table never deletes earlier files. A
+    version counts once it is recorded, after its rows are written; so an
+    empty one replaces the rows before it, and a failed write does not.
     """
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{path}/version={version}")
+    df.write.parquet(f"{path}/rows/version={version}")
+    df.sparkSession.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/versions")
     return read_positions_table(df.sparkSession, path)
 
 
 def read_positions_table(spark: SparkSession, path: str) -> DataFrame:
     """The current contents of the positions table at ``path`` (its newest version)."""
     versions = spark.read.schema(T.StructType(POSITIONS_SCHEMA.fields + [
-        T.StructField("version", T.StringType())])).parquet(path)
-    newest = versions.agg(F.max("version")).scalar()
+        T.StructField("version", T.StringType())])).parquet(f"{path}/rows")
+    newest = spark.read.schema("version string").parquet(f"{path}/versions").agg(F.max("version")).first()[0]
     return versions.where(F.col("version") == newest).drop("version")
 
 

@@ -246,13 +246,14 @@ def renumber(acts: DataFrame, tops: DataFrame | None = None) -> DataFrame:
     A root is ``1``; a child is its parent's new code, a dot and its rank
     among the parent's children by ``m_id``. Codes are assigned top-down one
     level at a time, each level joining only its own rows to the sibling
-    ranks. Rows not reached from a root (orphans, rows on or below a cycle)
-    keep their code. With ``tops`` (a frame of ``start_id``) only the
+    ranks. Orphans keep their code and pass it on to the rows below them; rows
+    on or below a cycle and those below a row without a code keep theirs. With ``tops`` (a frame of ``start_id``) only the
     subtrees below those rows are recoded, the tops keeping their own codes.
     """
     ranks = cut_lineage(sibling_rank(acts))
     if tops is None:
-        frontier = acts.where(F.col("mer_parent").isNull()).select("m_id", F.lit("1").alias("new_code"))
+        tops_of_all = acts.join(ranks, "m_id", "left_anti")
+        frontier = tops_of_all.select("m_id", F.when(F.col("mer_parent").isNull(), "1").otherwise(F.col("mer_code")).alias("new_code"))
     else:
         frontier = (tops.select(F.col("start_id").alias("m_id")).distinct()
                     .join(acts.select("m_id", F.col("mer_code").alias("new_code")), "m_id"))
@@ -261,7 +262,7 @@ def renumber(acts: DataFrame, tops: DataFrame | None = None) -> DataFrame:
     while True:
         seen = reduce(DataFrame.unionByName, levels).select("m_id")
         step = (frontier.withColumnRenamed("m_id", "parent_m_id").join(ranks, "parent_m_id")
-                .select("m_id", F.concat_ws(".", "new_code", F.col("rank").cast("string")).alias("new_code"))
+                .select("m_id", F.concat("new_code", F.lit("."), F.col("rank").cast("string")).alias("new_code"))
                 .join(seen, "m_id", "left_anti"))
         step = cut_lineage(step)
         if step.isEmpty():

@@ -41,29 +41,20 @@ def check_schema(name: str, found: T.StructType) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = True) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    Every file of a table is checked, so a file that lacks a column isn't
+    read as NULLs.
+    """
     path = table_path(data_dir, name)
     if verify:
-        check_schema(name, spark.read.parquet(path).schema)
+        whole = spark.read.parquet(path)
+        files = whole.inputFiles()
+        for schema in [whole.schema] if len(files) < 2 else (spark.read.parquet(f).schema for f in files):
+            check_schema(name, schema)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-class Tables:
-    """Lazy accessor for the typed tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
-            raise AttributeError(name)
-        if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
-        return self._cache[name]
-
-
 def register_tables(spark: SparkSession, data_dir: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
     """Read each table with its declared schema and register it as a temporary view."""
     frames = {}

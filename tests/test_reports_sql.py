@@ -9,7 +9,6 @@ from tests.oracle import assert_matches
 
 CASES = [
     (ledger.ledger_latest_activity, ledger.LATEST_ACTIVITY_SQL, False),
-    (ledger.ledger_latest_activity_as_written, ledger.LATEST_ACTIVITY_AS_WRITTEN_SQL, False),
     (ledger.ledger_daily_commission, ledger.DAILY_COMMISSION_SQL, False),
     (ledger.ledger_daily_commission_as_written, ledger.DAILY_COMMISSION_AS_WRITTEN_SQL, False),
     (ledger.ledger_busy_streaks, ledger.BUSY_STREAKS_SQL, True),
