@@ -94,7 +94,7 @@ def differing(docs: DataFrame, suspects: DataFrame) -> DataFrame:
                                    columns=["bytes", "print", "place", "chunk"])
 
     of = suspects.select(F.col("doc_id").alias("__id"), "bytes", "print")
-    texts = docs.select("doc_id", "text").join(of, F.col("doc_id") == F.col("__id")).select("text", "bytes", "print")
+    texts = docs.select("doc_id", "text").join(of, F.col("doc_id").eqNullSafe(F.col("__id"))).select("text", "bytes", "print")
     places = (texts.mapInPandas(cut, "bytes long, print long, place long, chunk binary")
               .groupBy("bytes", "print", "place").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")))
     return places.where(F.col("low") != F.col("high")).select("bytes", "print").distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bursar.llm.tables import WORD, documents
 from bursar.operators.keys import rank_within
+from bursar.operators.lineage import stage_table
 
 WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
@@ -64,20 +65,22 @@ def mix(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     return ranked.withColumn("copies", F.least(crossed, F.ceil(each)).cast("int")).drop("__rank", "source_no")
 
 
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size`` in words (null text: 0) of every row, written so that texts are read once."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return stage_table(docs.select("doc_id", "source", words.alias("size")))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its size in words, its source's size and target, and the words the mix takes of it."""
-    sizes = documents(spark, data_dir).select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = document_sizes(documents(spark, data_dir))
     taken = mix(sizes, source_targets(sizes))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes, each as often as it is taken. All columns stay."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = document_sizes(docs)
     copies = (mix(sizes, source_targets(sizes)).where(F.col("copies") > 0)
               .groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies")))
     taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["__id"]))

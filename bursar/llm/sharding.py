@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bursar.llm.tables import documents
 from bursar.operators.keys import rank_within
+from bursar.operators.lineage import stage_table
 
 SHARDS = 16
 RACK_SHARDS = 4
@@ -56,9 +57,10 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS)
     the checksum of an empty one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    placed = documents(spark, data_dir).select(
+    # written, as numbering the rows reads them more than once
+    placed = stage_table(documents(spark, data_dir).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), assign_shard(F.col("doc_id"), shard_tree([1.0] * shards)).alias("shard"),
-        assign_shard(F.col("doc_id"), shard_tree([1.0] * (shards + 1))).alias("grown_shard"))
+        assign_shard(F.col("doc_id"), shard_tree([1.0] * (shards + 1))).alias("grown_shard")))
     slots = rank_within(placed, ["shard"], ["doc_id", "text_crc32"], "slot")
     return slots.select("doc_id", "size", "text_crc32", "law", "shard", (F.col("slot") - 1).alias("slot"), "grown_shard")
