@@ -220,4 +220,52 @@ def test_delete_with_siblings_left_rerolls_derived_ancestors(spark, acts, member
     assert rows[1001].fin == 280          # derived 1.1 recomputed as 250 + 30
     assert rows[1000].fin == 1000         # the fixed root keeps its amount
     statuses = {r.m_id: r.status for r in out.outcomes.collect()}
-    assert statuses == {1003: "applied", 1006: "conflict"}
+    assert statuses == {1003: "applied", 1006: "applied"}
+
+
+def test_deletes_in_one_tree_all_apply(spark, acts, members):
+    out = changes.delete_activities(acts, members, spark.createDataFrame([(1002,), (1006,), (1008,), (5,)], "m_id long"))
+    # 1.1 is the root's sole child and merges into it; so do the sole leaves into their parents
+    assert {r.m_id: (r.mer_code, r.mer_parent, r.fin) for r in out.activities.collect()} == {
+        1000: ("1", None, 1000), 1003: ("1.1", 2500, 150), 1004: ("1.2", 2500, 250)}
+    assert {(r.mtu_id, r.mer_id) for r in out.members.collect()} == {(700, 1003), (701, 1004)}
+    assert {r.m_id: r.status for r in out.outcomes.collect()} == {1002: "applied", 1006: "applied", 1008: "applied", 5: "not_found"}
+
+
+def test_amounts_see_what_earlier_requests_left(spark):
+    rows = [(1, "A", "1", None, 10, 1, 2020, 2020, Decimal(100), 1), (2, "A", "1.1", 10, 20, 1, 2020, 2020, Decimal(40), 0),
+            (3, "A", "1.2", 10, 30, 1, 2020, 2020, Decimal(40), 0)]
+    req = spark.createDataFrame([(2, Decimal(60)), (3, Decimal(60)), (1, Decimal(90)), (9, Decimal(1))],
+                                "m_id long, req decimal(18,4)")
+    out = changes.update_amounts(frame(spark, "activities", rows), req.withColumn("seq", F.when(F.col("m_id") == 1, 5).otherwise(F.col("m_id"))))
+    # the first raise leaves no room for the second, and the fixed root can't go below the 100 that its children hold
+    assert by_id(out.outcomes, "status") == {1: "over_budget", 2: "applied", 3: "over_budget", 9: "not_found"}
+    assert by_id(out.activities, "fin") == {1: 100, 2: 60, 3: 40}
+
+
+def test_additions_keep_to_the_fixed_budget_above_derived_parents(spark, acts, members):
+    def add(seq, code, parent, fin, name="P"):
+        return (seq, name, code, "P", parent, 1, 2021, 2021, Decimal(fin), 0)
+
+    # 1.1.1 holds 150 of 150, 1.1 400 of 400, and the fixed root 700 of 1000
+    req = spark.createDataFrame(
+        [add(1, "1.1", "1.1.1", 7), add(2, "1.1.1.3", "1.1.1", 200), add(3, "1.1.1.4", "1.1.1", 5000),
+         add(4, "1.1.1.4", "1.1.1", 1), add(5, "1.1.1.5", "1.1.1", 10), add(6, "7", "none", 70), add(7, "8", "none", 80)],
+        "seq long, mer_name string, mer_code string, parent_name string, parent_code string, cp long, "
+        "year_start int, year_stop int, fin decimal(18,4), type_fin int")
+    out = changes.add_activities(acts, members, req)
+    assert {r.seq: r.status for r in out.outcomes.collect()} == {
+        1: "exists", 2: "applied", 3: "applied", 4: "exists", 5: "applied", 6: "applied", 7: "applied"}
+    fins = {r.mer_code: r.fin for r in out.activities.collect()}
+    assert [fins[c] for c in ("1.1.1.3", "1.1.1.4", "1.1.1.5", "7", "8")] == [200, 100, 0, 70, 80]
+    assert (fins["1.1.1"], fins["1.1"], fins["1"]) == (450, 700, 1000)
+
+
+def test_participants_of_one_leaf_take_turns(spark, acts, members, holders):
+    req = spark.createDataFrame([(1, 1006, 999, Decimal(5)), (2, 1006, ANN, Decimal(40)), (3, 1006, BOB, Decimal(10)),
+                                 (4, 1006, CY, Decimal(10))], "seq long, m_id long, usr_id long, amount decimal(18,4)")
+    out = changes.add_participants(acts, members, holders, req)
+    assert {r.seq: r.status for r in out.outcomes.collect()} == {
+        1: "unknown_user", 2: "applied", 3: "applied", 4: "not_leaf"}
+    kids = {r.mer_code: r.fin for r in out.activities.where(F.col("mer_parent") == 2506).collect()}
+    assert kids == {"1.1.1.2.1": 30, "1.1.1.2.2": 10}
