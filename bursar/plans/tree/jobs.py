@@ -83,6 +83,27 @@ def tree_rollup_amounts(spark: SparkSession, data_dir: str, out_path: str | None
     return rolled
 
 
+def participant_yearly_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per participant and year: the leaf activities they take part in that year, and the budget of these.
+
+    A leaf's amount is spread evenly over its years, truncated to four places,
+    the last year taking the rest; each of its participants counts it in full.
+    Without a later stop year all of it falls in the start year.
+    """
+    acts = _acts(spark, data_dir)
+    inner = acts.select(F.col("mer_parent").alias("mer_node"))
+    leaves = acts.where(F.col("fin").isNotNull()).join(inner, "mer_node", "left_anti")
+    last = F.greatest("year_start", "year_stop")  # a null stop year is passed over
+    part = changes.truncate4(F.col("fin") / (last - F.col("year_start") + 1))
+    years = leaves.select("m_id", "fin", part.alias("part"), (last - F.col("year_start")).alias("before"), last.alias("last"),
+                          F.explode(F.sequence("year_start", last)).alias("year"))
+    amount = F.when(F.col("year") == F.col("last"), F.col("fin") - F.col("part") * F.col("before")).otherwise(F.col("part"))
+    users = read_table(spark, data_dir, "account_holders").select(F.col("holder_id").alias("usr_id"))
+    links = _members(spark, data_dir).select(F.col("mer_id").alias("m_id"), "usr_id").distinct().join(users, "usr_id", "left_semi")
+    return (links.join(years.select("m_id", "year", amount.cast("decimal(18,4)").alias("amount")), "m_id")
+            .groupBy("usr_id", "year").agg(F.count("*").alias("activities"), F.sum("amount").cast("decimal(28,4)").alias("amount")))
+
+
 def tree_split_by_year(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Split multi-year leaves; the new activities and links are stored as snapshots."""
     acts, members = _acts(spark, data_dir), _members(spark, data_dir)
@@ -253,3 +274,15 @@ SELECT parent_m_id, year, mer_code || '.' || CAST(year - year_start + 1 AS VARCH
        type_fin
 FROM s
 """
+
+YEARLY_FUNDING_SQL = """
+WITH leaves AS (
+  SELECT m_id, fin, year_start AS y0, greatest(year_start, coalesce(year_stop, year_start)) AS y1 FROM activities a
+  WHERE fin IS NOT NULL AND NOT EXISTS (SELECT 1 FROM activities c WHERE c.mer_parent = a.mer_node)),
+units AS (SELECT *, CAST(fin * 10000 AS BIGINT) AS total, unnest(generate_series(y0, y1)) AS year FROM leaves),
+parts AS (SELECT *, CAST(trunc(total / (y1 - y0 + 1)) AS BIGINT) AS part FROM units),
+links AS (SELECT DISTINCT mer_id, usr_id FROM activity_members WHERE usr_id IN (SELECT holder_id FROM account_holders))
+SELECT usr_id, CAST(year AS INTEGER) AS year, count(*) AS activities,
+       sum(CASE WHEN year = y1 THEN total - part * (y1 - y0) ELSE part END) / 10000 AS amount
+FROM links JOIN parts ON m_id = mer_id GROUP BY ALL
+"""

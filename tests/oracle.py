@@ -15,7 +15,7 @@ from bursar.sources.schemas import TABLE_NAMES
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in [*TABLE_NAMES, "activity_changes"]:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
