@@ -1,8 +1,9 @@
 """Ordered change logs for the activity tree.
 
 Changes to one tree do not commute, but different trees are independent. A
-log entry names its tree by ``mer_name`` (all rows of a tree share it); the
-k-th entry of every tree forms wave k, and each wave applies the batch
+log entry names its tree by ``mer_name`` (all rows of a tree share it), and
+names that an addition links as child and parent count as one tree; the k-th
+entry of every tree forms wave k, and each wave applies the batch
 operators to all trees at once before the next wave starts. The number of
 waves is the longest per-tree log, not the table size.
 """
@@ -31,15 +32,33 @@ def _resolve(acts: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.join(keys, ["mer_name", "mer_code"], "left")
 
 
+def _trees(log: DataFrame) -> DataFrame:
+    """``(mer_name, tree)``: the smallest of the names that additions link to a name, directly or through others."""
+    linked = log.where(F.col("parent_name") != F.col("mer_name")).select("mer_name", F.col("parent_name").alias("other"))
+    names = log.select("mer_name", F.col("mer_name").alias("other"))
+    pairs = stage_table(names.unionByName(linked).unionByName(linked.select(
+        F.col("other").alias("mer_name"), F.col("mer_name").alias("other"))).distinct())
+    trees = stage_table(pairs.groupBy("mer_name").agg(F.min("other").alias("tree")))
+    while True:
+        lower = pairs.join(trees.withColumnRenamed("mer_name", "other"), "other").groupBy("mer_name").agg(F.min("tree").alias("tree"))
+        lower = stage_table(lower)
+        if lower.join(trees, ["mer_name", "tree"], "left_anti").isEmpty():
+            return lower
+        trees = lower
+
+
 def apply_log(acts: DataFrame, members: DataFrame, holders: DataFrame, log: DataFrame) -> changes.TreeChange:
     """Apply ``log`` (columns ``LOG_COLS``) in ``seq`` order within each tree.
 
-    Returns the final activities and links and one outcome per entry.
+    Returns the final activities and links and one outcome per entry; one with
+    an operation that isn't among ``OPS`` is ``unknown_op``.
     """
-    staged = stage_table(log.select(*LOG_COLS).withColumn(
-        "wave", F.row_number().over(Window.partitionBy("mer_name").orderBy("seq"))))
+    known = F.coalesce(F.col("op").isin(*OPS), F.lit(False))
+    outcomes = [log.where(~known).select("seq", F.lit("unknown_op").alias("status"))]
+    valid = log.select(*LOG_COLS).where(known)
+    turn = F.row_number().over(Window.partitionBy("tree").orderBy("seq"))
+    staged = stage_table(valid.join(_trees(valid), "mer_name").withColumn("wave", turn).drop("tree"))
     waves = staged.agg(F.max("wave")).first()[0] or 0
-    outcomes = []
     for wave in range(1, waves + 1):
         batch = stage_table(_resolve(acts, staged.where(F.col("wave") == wave)))
         present = {r.op for r in batch.select("op").distinct().collect()}  # at most six names
@@ -79,5 +98,4 @@ def apply_log(acts: DataFrame, members: DataFrame, holders: DataFrame, log: Data
             res = changes.replace_participants(members, holders, req, acts)
             members = stage_table(res.members)
             outcomes.append(res.outcomes.select(F.col("req_id").alias("seq"), "status"))
-    out = reduce(DataFrame.unionByName, outcomes) if outcomes else None
-    return changes.TreeChange(acts, members, out)
+    return changes.TreeChange(acts, members, reduce(DataFrame.unionByName, outcomes))

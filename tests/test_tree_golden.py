@@ -269,3 +269,21 @@ def test_participants_of_one_leaf_take_turns(spark, acts, members, holders):
         1: "unknown_user", 2: "applied", 3: "applied", 4: "not_leaf"}
     kids = {r.mer_code: r.fin for r in out.activities.where(F.col("mer_parent") == 2506).collect()}
     assert kids == {"1.1.1.2.1": 30, "1.1.1.2.2": 10}
+
+
+def test_log_keeps_order_between_linked_names(spark, acts, members, holders):
+    from bursar.plans.tree.log import LOG_COLS, apply_log
+
+    def entry(seq, op, name, code, parent=None, fin=None, amount=None):
+        return (seq, op, name, code, parent and "P", parent, 1, 2021, 2021, fin and Decimal(fin), 0, None, None, amount and Decimal(amount))
+
+    log = spark.createDataFrame(
+        [entry(1, "add_activity", "P", "1.3", "1", 300), entry(2, "add_activity", "B", "1.4", "1", 50),
+         entry(3, "update_amount", "B", "1.4", amount=1), entry(4, "merge", "B", "1.4")],
+        "seq long, op string, mer_name string, mer_code string, parent_name string, parent_code string, "
+        "cp long, year_start int, year_stop int, fin decimal(18,4), type_fin int, usr_id long, "
+        "new_usr_id long, amount decimal(18,4)").select(*LOG_COLS)
+    out = apply_log(acts, members, holders, log)
+    # the first addition takes all that the root has left
+    assert {r.mer_code: r.fin for r in out.activities.where(F.col("mer_code").isin("1.3", "1.4")).collect()} == {"1.3": 300, "1.4": 0}
+    assert {r.seq: r.status for r in out.outcomes.collect()} == {1: "applied", 2: "applied", 3: "over_budget", 4: "unknown_op"}
