@@ -6,9 +6,10 @@ built from fingerprints of chunks: that of two joined strings is the first's
 times a power of the base for the second's length, plus the second's. So a
 huge text takes one chunk's memory more than itself.
 
-Equal fingerprints don't prove equal texts. Texts that share one are cut into
-chunks and compared chunk by chunk across the cluster; a fingerprint whose
-texts differ is split by the digest of the text.
+Equal fingerprints don't prove equal texts. Texts that share one are compared
+chunk by chunk across the cluster; a fingerprint whose texts differ is split by
+the digest of the text. The comparison uses the digests of the chunks, which are
+taken while the text is read, so no text is read twice or moved.
 """
 
 from __future__ import annotations
@@ -64,38 +65,33 @@ def normalised(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass").translate(None, SPACE)
 
 
+def chunk_digests(data: bytes) -> list[bytes]:
+    """The SHA-256 digest of every chunk."""
+    return [hashlib.sha256(data[i:i + CHUNK]).digest() for i in range(0, len(data), CHUNK)]
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``chars`` (code points), ``bytes``, ``print`` and ``text_sha256``, the
-    last three of the normalised text."""
+    """Per row of ``docs``: ``doc_id``, ``chars`` (code points), and of the normalised text ``bytes``, ``print``,
+    ``text_sha256`` and the digests of its ``chunks``."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             data = [normalised(text) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "chars": [len(text or "") for text in batch["text"]],
                 "bytes": [len(x) for x in data], "print": [fingerprint(x) for x in data],
-                "text_sha256": [hashlib.sha256(x).hexdigest() for x in data]})
+                "text_sha256": [hashlib.sha256(x).hexdigest() for x in data], "chunks": [chunk_digests(x) for x in data]})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        read, "doc_id long, chars long, bytes long, print long, text_sha256 string")
+        read, "doc_id long, chars long, bytes long, print long, text_sha256 string, chunks array<binary>")
 
 
-def differing(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The (bytes, print) pairs of ``suspects`` (doc_id, bytes, print) that texts of different content share.
+def differing(rows: DataFrame) -> DataFrame:
+    """The (bytes, print) pairs of ``rows`` (bytes, print, chunks) that texts of different content share.
 
-    Texts are compared as chunks: the smallest and the largest content at one
-    place must agree. Each task sends one row for a place, however many
-    copies it has seen.
+    The smallest and the largest chunk at one place must agree. Each task
+    sends one row for a place, however many copies it has seen.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text, length, key in zip(batch["text"], batch["bytes"], batch["print"], strict=True):
-                data = normalised(text)
-                yield pd.DataFrame([(length, key, i, data[i:i + CHUNK]) for i in range(0, len(data), CHUNK)],
-                                   columns=["bytes", "print", "place", "chunk"])
-
-    of = suspects.select(F.col("doc_id").alias("__id"), "bytes", "print")
-    texts = docs.select("doc_id", "text").join(of, F.col("doc_id").eqNullSafe(F.col("__id"))).select("text", "bytes", "print")
-    places = (texts.mapInPandas(cut, "bytes long, print long, place long, chunk binary")
+    places = (rows.select("bytes", "print", F.posexplode("chunks").alias("place", "chunk"))
               .groupBy("bytes", "print", "place").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")))
     return places.where(F.col("low") != F.col("high")).select("bytes", "print").distinct()
 
@@ -110,9 +106,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """
     rows = stage_table(fingerprints(docs).withColumn("row", F.monotonically_increasing_id()))
     key = ["bytes", "print"]
-    shared = rows.groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    suspects = stage_table(rows.join(shared, key, "left_semi").select("doc_id", *key).distinct())
-    clashing = stage_table(differing(docs, suspects)).withColumn("clash", F.lit(True))
+    clashing = stage_table(differing(rows)).withColumn("clash", F.lit(True))
     rows = rows.join(clashing, key, "left").withColumn("content", F.when(F.col("clash"), F.col("text_sha256")).otherwise(""))
     key.append("content")
     first = F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))

@@ -186,9 +186,10 @@ def test_composed_fingerprints_and_clashes(spark):
     one, two = (exact_duplicates.fingerprint(x) >> 31 for x in (data[:at], data[at:]))
     assert exact_duplicates.join_fingerprints(one, two, len(data) - at, base) == value
     # made-up fingerprints shared by different texts
-    docs = spark.createDataFrame([(1, "ab"), (2, "a b"), (3, "cd"), (4, "ce")], "doc_id long, text string")
-    suspects = spark.createDataFrame([(1, 2, 5), (2, 2, 5), (3, 2, 6), (4, 2, 6)], "doc_id long, bytes long, print long")
-    assert [tuple(r) for r in exact_duplicates.differing(docs, suspects).collect()] == [(2, 6)]
+    texts = [("ab", 5), ("a b", 5), ("cd", 6), ("ce", 6), (LONG, 7), (LONG, 7), (LONG, 8), (LONG[:-1] + "#", 8)]
+    rows = [(2, value, exact_duplicates.chunk_digests(exact_duplicates.normalised(text))) for text, value in texts]
+    shared = exact_duplicates.differing(spark.createDataFrame(rows, "bytes long, print long, chunks array<binary>"))
+    assert sorted(map(tuple, shared.collect())) == [(2, 6), (2, 8)]
 
 
 def luhn(digits):
