@@ -26,13 +26,11 @@ import datetime as dt
 import time
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bursar.functions.columns import as_date, month_ends, norm_code
-from bursar.operators.lineage import cut_lineage
+from bursar.functions.columns import as_date, norm_code
 from bursar.operators.relational import latest_per_group
 from bursar.sources.tables import read_table
 from bursar.session import work_path
@@ -84,7 +82,7 @@ def valid_trades(trades: DataFrame, as_of: dt.date | str | None = None) -> DataF
 
 # --- running position and suffix extremes ----------------------------------
 
-def _positions(valid: DataFrame, extremes: bool) -> DataFrame:
+def with_positions(valid: DataFrame, extremes: bool = False) -> DataFrame:
     """Running position (and, if asked, suffix min/max) of every trade.
 
     Columns added: ``position``, ``before``; with ``extremes`` also ``lo`` and
@@ -134,7 +132,7 @@ def _open_qty(lo: str = "lo", hi: str = "hi") -> F.Column:
 
 def trades_with_open_qty(trades: DataFrame, as_of) -> DataFrame:
     """Valid trades up to ``as_of`` with ``position`` and ``open_qty``."""
-    t = _positions(valid_trades(trades, as_of), extremes=True)
+    t = with_positions(valid_trades(trades, as_of), extremes=True)
     return t.withColumn("open_qty", _open_qty())
 
 
@@ -142,7 +140,7 @@ def trades_with_open_qty(trades: DataFrame, as_of) -> DataFrame:
 
 def running_position(trades: DataFrame) -> DataFrame:
     """Signed running position of each stock after every valid trade."""
-    t = _positions(valid_trades(trades), extremes=False)
+    t = with_positions(valid_trades(trades))
     return t.select("stock_id", "trade_id", "trade_date", "signed_qty", "position")
 
 
@@ -165,7 +163,7 @@ def stock_directory(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return trades.select("stock_id").union(quotes.select("stock_id")).distinct()
 
 
-def _report_columns(qty, cost, flow, quote) -> list:
+def report_columns(qty, cost, flow, quote) -> list:
     quantity = F.coalesce(qty, F.lit(0)).cast("bigint")
     cost = F.coalesce(cost, F.lit(0))
     return [
@@ -198,7 +196,7 @@ def report_from_state(state: DataFrame, stocks: DataFrame, quotes: DataFrame, as
     """The position report for ``stocks`` from their ``position_state`` and the quotes up to ``as_of``."""
     q = latest_quote(quotes, as_of)
     out = stocks.join(state, "stock_id", "left").join(q, "stock_id", "left")
-    return out.select("stock_id", *_report_columns(F.col("qty"), F.col("cost"), F.col("flow"),
+    return out.select("stock_id", *report_columns(F.col("qty"), F.col("cost"), F.col("flow"),
                                                    F.col("quote_price")))
 
 
@@ -230,144 +228,6 @@ def read_positions_table(spark: SparkSession, path: str) -> DataFrame:
     return versions.where(F.col("version") == newest).drop("version")
 
 
-# --- realised result per trade ------------------------------------------------
-
-_REALIZED_SCHEMA = T.StructType([
-    T.StructField("stock_id", T.LongType()),
-    T.StructField("trade_id", T.LongType()),
-    T.StructField("trade_date", T.DateType()),
-    T.StructField("realized_units", T.LongType()),
-])
-
-_PRICE_SCALE = 10_000  # prices carry four decimal places
-
-
-def _month_replayer():
-    """The per-(stock, month) replay, built inside a function so that Spark ships it to the Python
-    workers by value and they need not import this package."""
-    scale_free_sort = ["kind", "trade_date", "trade_id"]
-
-    def _replay_month(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Replay one stock-month: push the incoming lots (oldest first), then match its trades LIFO.
-
-        Rows with ``kind`` 0 are incoming lots (their remaining signed quantity),
-        rows with ``kind`` 1 the month's trades. Exact integer arithmetic on
-        prices scaled to units of 1/10000.
-        """
-        pdf = pdf.sort_values(scale_free_sort, kind="mergesort")
-        stack: list[list[int]] = []  # [signed open quantity, scaled price]
-        out_ids, out_dates, out_real = [], [], []
-        for kind, tid, day, q, p in zip(pdf["kind"].tolist(), pdf["trade_id"].tolist(),
-                                        pdf["trade_date"].tolist(), pdf["qty"].tolist(),
-                                        pdf["price_units"].tolist()):
-            if kind == 0:
-                stack.append([q, p])
-                continue
-            realized = 0
-            rest = q
-            while rest and stack and (stack[-1][0] > 0) != (rest > 0):
-                lot = stack[-1]
-                closed = min(abs(rest), abs(lot[0]))
-                realized += (p - lot[1]) * closed if lot[0] > 0 else (lot[1] - p) * closed
-                lot[0] += closed if lot[0] < 0 else -closed
-                rest += closed if rest < 0 else -closed
-                if lot[0] == 0:
-                    stack.pop()
-            if rest:
-                stack.append([rest, p])
-            out_ids.append(tid)
-            out_dates.append(day)
-            out_real.append(realized)
-        return pd.DataFrame({"stock_id": [pdf["stock_id"].iloc[0]] * len(out_ids), "trade_id": out_ids,
-                             "trade_date": out_dates, "realized_units": out_real})
-
-    return _replay_month
-
-
-def _with_month_extremes(t: DataFrame) -> DataFrame:
-    """Trades with ``_m`` (month) and ``_lo_m``/``_hi_m``: min/max position from the trade to the
-    end of its month, built from the per-(stock, day) chunks."""
-    t = t.withColumn("_m", F.trunc("trade_date", "month"))
-    rest_of_day = Window.partitionBy(*_DAY).orderBy(F.desc("trade_id")).rowsBetween(_UNBOUNDED, 0)
-    t = (t.withColumn("_lo_d", F.min("position").over(rest_of_day))
-          .withColumn("_hi_d", F.max("position").over(rest_of_day)))
-    days = t.groupBy("stock_id", "trade_date", "_m").agg(
-        F.min("position").alias("_dmin"), F.max("position").alias("_dmax"))
-    later_days = (Window.partitionBy("stock_id", "_m").orderBy(F.desc("trade_date"))
-                  .rowsBetween(_UNBOUNDED, -1))
-    days = (days.withColumn("_lo_dm", F.min("_dmin").over(later_days))
-                .withColumn("_hi_dm", F.max("_dmax").over(later_days)))
-    t = t.join(days.select(*_DAY, "_lo_dm", "_hi_dm"), _DAY)
-    return (t.withColumn("_lo_m", F.least("_lo_d", "_lo_dm"))
-             .withColumn("_hi_m", F.greatest("_hi_d", "_hi_dm"))
-             .drop("_lo_d", "_hi_d", "_lo_dm", "_hi_dm"))
-
-
-def realized_by_trade(trades: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Profit each valid trade realises against the LIFO lots it closes, and the running total.
-
-    Which lots a trade closes depends on the stack it meets, so trades are
-    replayed, but per (stock, month) instead of per stock. A month can only
-    close levels of its incoming stack above its lowest position (or below
-    its highest, when short); the closed form gives every earlier lot's
-    remaining band at the start of each month, so each month receives just
-    the incoming lots it consumes. Each lot is consumed completely in at most
-    one month and at most one lot per month is consumed partly, so the lots
-    sent to the months add up to about the number of lots plus months; a
-    stock holding a large share of the trades is spread over its months.
-    """
-    base_t = _with_month_extremes(_positions(valid_trades(trades, as_of), extremes=False))
-    # the trades feed three branches (month table, candidate lots, the months' own trades): written once
-    t = cut_lineage(base_t.withColumn("price_units", (F.col("price") * _PRICE_SCALE).cast("bigint")))
-    months = t.groupBy("stock_id", "_m").agg(F.min("position").alias("_mmin"),
-                                             F.max("position").alias("_mmax"))
-    # months strictly between a lot's month and a later month: running extremes over at most one
-    # row per (stock, month, later month), bounded by the number of months squared per stock
-    pairs = (months.select("stock_id", F.col("_m").alias("_b"), F.col("_mmin").alias("_bmin"),
-                           F.col("_mmax").alias("_bmax"))
-             .join(months.select("stock_id", F.col("_m").alias("_a"), F.col("_mmin").alias("_amin"),
-                                 F.col("_mmax").alias("_amax")), "stock_id")
-             .where(F.col("_a") < F.col("_b")))
-    between = (Window.partitionBy("stock_id", "_b").orderBy(F.desc("_a"))
-               .rowsBetween(_UNBOUNDED, -1))
-    pairs = (pairs.withColumn("_lo_between", F.min("_amin").over(between))
-                  .withColumn("_hi_between", F.max("_amax").over(between)))
-    # every lot still open at the end of its own month, sent to each later month of its stock
-    b = F.col("before")
-    lots = t.select(
-        "stock_id", "trade_id", "trade_date", "signed_qty", "price_units", F.col("_m").alias("_a"),
-        "_lo_m", "_hi_m",
-        F.greatest(b, F.lit(0)).alias("_base_long"), F.least(b, F.lit(0)).alias("_base_short"))
-    lots = lots.where(F.when(F.col("signed_qty") > 0, F.col("_lo_m") > F.col("_base_long"))
-                       .otherwise(F.col("_hi_m") < F.col("_base_short")))
-    incoming = lots.join(pairs, ["stock_id", "_a"])
-    top = F.least("_lo_m", "_lo_between")
-    bottom = F.greatest("_hi_m", "_hi_between")
-    rem = F.when(F.col("signed_qty") > 0, F.greatest(F.lit(0), top - F.col("_base_long"))) \
-        .otherwise(F.least(F.lit(0), bottom - F.col("_base_short")))
-    touched = F.when(F.col("signed_qty") > 0, top > F.greatest("_bmin", F.lit(0))) \
-        .otherwise(bottom < F.least("_bmax", F.lit(0)))
-    incoming = (incoming.withColumn("qty", rem).where((F.col("qty") != 0) & touched)
-                .select("stock_id", F.col("_b").alias("_m"), F.lit(0).alias("kind"), "trade_id",
-                        "trade_date", "qty", "price_units"))
-    own = t.select("stock_id", "_m", F.lit(1).alias("kind"), "trade_id", "trade_date",
-                   F.col("signed_qty").alias("qty"), "price_units")
-    per_trade = (incoming.unionByName(own).groupBy("stock_id", "_m")
-                 .applyInPandas(_month_replayer(), _REALIZED_SCHEMA)
-                 .withColumn("_m", F.trunc("trade_date", "month")))
-    # running total: within the month, plus the totals of the stock's earlier months
-    in_month = (Window.partitionBy("stock_id", "_m").orderBy("trade_date", "trade_id")
-                .rowsBetween(_UNBOUNDED, 0))
-    per_trade = per_trade.withColumn("_cum_m", F.sum("realized_units").over(in_month))
-    totals = per_trade.groupBy("stock_id", "_m").agg(F.sum("realized_units").alias("_tot"))
-    earlier = Window.partitionBy("stock_id").orderBy("_m").rowsBetween(_UNBOUNDED, -1)
-    totals = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)))
-    out = per_trade.join(totals.select("stock_id", "_m", "_off"), ["stock_id", "_m"])
-    return out.select("stock_id", "trade_id", "trade_date",
-                      (F.col("realized_units") / _PRICE_SCALE).alias("realized"),
-                      ((F.col("_off") + F.col("_cum_m")) / _PRICE_SCALE).alias("cumulative"))
-
-
 # --- quotes -----------------------------------------------------------------
 
 def daily_prices(quotes: DataFrame) -> DataFrame:
@@ -414,71 +274,6 @@ def quote_asof(trades: DataFrame, quotes: DataFrame) -> DataFrame:
             .select("trade_id", "stock_id", "trade_date", "quote_date", "price"))
 
 
-# --- month-end history ---------------------------------------------------------
-
-def position_history(trades: DataFrame, quotes: DataFrame, start, stop) -> DataFrame:
-    """The position report at every month end from ``start`` to ``stop``.
-
-    Per trade, the top of its lot at the end of its own month comes from the
-    per-day chunks; later month ends only lower it through the running
-    minimum of monthly position lows, a small per-(stock, month, month end)
-    table. A trade is expanded over the later month ends only if its lot is
-    still open at the end of its own month.
-    """
-    ends = month_ends(start, stop)
-    if not ends:
-        return trades.sparkSession.createDataFrame(
-            [], "as_of date, stock_id bigint, quantity bigint, avg_price double, "
-                "realized double, unrealized double")
-    ends_arr = F.array(*[F.lit(e) for e in ends])
-    dec = T.DecimalType(38, 4)
-    t = _positions(valid_trades(trades, ends[-1]), extremes=False)
-    # suffix extremes within the trade's own month; _m is the month's last day here
-    t = _with_month_extremes(t).withColumn("_m", F.last_day("_m"))
-
-    months = t.groupBy("stock_id", "_m").agg(
-        F.min("position").alias("_mmin"), F.max("position").alias("_mmax"),
-        F.sum("signed_qty").alias("_mqty"),
-        F.sum((F.col("signed_qty") * F.col("price")).cast(dec)).alias("_mflow"))
-    # (stock, month, month end) for month <= month end; per (stock, month end) at most one
-    # row per month, so the windows below are bounded by the number of months
-    mgrid = months.select("*", F.explode(F.filter(ends_arr, lambda e: e >= F.col("_m"))).alias("as_of"))
-    after = Window.partitionBy("stock_id", "as_of").orderBy(F.desc("_m")).rowsBetween(_UNBOUNDED, -1)
-    mgrid = (mgrid.withColumn("_lo_after", F.min("_mmin").over(after))
-                  .withColumn("_hi_after", F.max("_mmax").over(after)))
-
-    def open_with(lo, hi):
-        return (F.when(F.col("signed_qty") > 0, F.greatest(F.lit(0), lo - F.greatest("before", F.lit(0))))
-                 .otherwise(F.least(F.lit(0), hi - F.least("before", F.lit(0)))))
-
-    t = t.where(open_with(F.col("_lo_m"), F.col("_hi_m")) != 0)
-    t = t.select("stock_id", "_m", "signed_qty", "before", "price", "_lo_m", "_hi_m",
-                 F.explode(F.filter(ends_arr, lambda e: e >= F.col("_m"))).alias("as_of"))
-    t = t.join(mgrid.select("stock_id", "_m", "as_of", "_lo_after", "_hi_after"),
-               ["stock_id", "_m", "as_of"])
-    t = t.withColumn("_open", open_with(F.least("_lo_m", "_lo_after"),
-                                        F.greatest("_hi_m", "_hi_after")))
-    cost = (t.groupBy("stock_id", "as_of")
-            .agg(F.sum((F.col("_open") * F.col("price")).cast(dec)).alias("cost")))
-
-    flows = mgrid.groupBy("stock_id", "as_of").agg(
-        F.sum("_mqty").alias("qty"), F.sum("_mflow").alias("flow"))
-    qm = latest_per_group(
-        daily_prices(quotes).where(F.col("quote_date") <= F.lit(ends[-1]))
-        .withColumn("_qm", F.last_day("quote_date")),
-        ["stock_id", "_qm"], ["quote_date", "price"], ["quote_date", "price"])
-    quotes_at = (qm.select("*", F.explode(F.filter(ends_arr, lambda e: e >= F.col("_qm"))).alias("as_of"))
-                 .groupBy("stock_id", "as_of")
-                 .agg(F.max(F.struct("quote_date", "price")).alias("_q"))
-                 .select("stock_id", "as_of", F.col("_q.price").alias("quote_price")))
-    grid = stock_directory(trades, quotes).select("stock_id", F.explode(ends_arr).alias("as_of"))
-    out = (grid.join(flows, ["stock_id", "as_of"], "left")
-           .join(cost, ["stock_id", "as_of"], "left")
-           .join(quotes_at, ["stock_id", "as_of"], "left"))
-    return out.select("as_of", "stock_id", *_report_columns(
-        F.col("qty"), F.col("cost"), F.col("flow"), F.col("quote_price")))
-
-
 # --- jobs over a data folder ---------------------------------------------------
 
 def lifo_position_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -494,10 +289,6 @@ def lifo_open_lots(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     return open_lots(read_table(spark, data_dir, "trades"), as_of)
 
 
-def lifo_realized_by_trade(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return realized_by_trade(read_table(spark, data_dir, "trades"), as_of)
-
-
 def trade_running_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_position(read_table(spark, data_dir, "trades"))
 
@@ -510,15 +301,9 @@ def daily_quote_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quote_fill(read_table(spark, data_dir, "quotes"))
 
 
-def position_history_month_end(spark: SparkSession, data_dir: str,
-                               start="2019-01-31", stop="2022-12-31") -> DataFrame:
-    return position_history(read_table(spark, data_dir, "trades"),
-                            read_table(spark, data_dir, "quotes"), start, stop)
-
-
 # --- reference SQL (DuckDB dialect), used by the tests as an independent check --------------
 
-_VALID_TRADES_SQL = """
+VALID_TRADES_SQL = """
   SELECT DISTINCT trade_id, stock_id, trade_date, price,
          CASE WHEN upper(trim(side)) = 'B' THEN quantity ELSE -quantity END AS q
   FROM trades
@@ -526,7 +311,7 @@ _VALID_TRADES_SQL = """
 """
 
 _OPEN_LOTS_CTE = f"""
-v AS ({_VALID_TRADES_SQL} AND trade_date <= DATE '{{as_of}}'),
+v AS ({VALID_TRADES_SQL} AND trade_date <= DATE '{{as_of}}'),
 p AS (SELECT *, sum(q) OVER (PARTITION BY stock_id ORDER BY trade_date, trade_id
                              ROWS UNBOUNDED PRECEDING) AS pos FROM v),
 e AS (SELECT *, pos - q AS b,
@@ -561,7 +346,7 @@ SELECT stock_id, trade_id, CAST(open_qty AS BIGINT) AS open_qty, price FROM o WH
 """.replace("{as_of}", DEFAULT_AS_OF.isoformat())
 
 RUNNING_POSITION_SQL = f"""
-WITH v AS ({_VALID_TRADES_SQL})
+WITH v AS ({VALID_TRADES_SQL})
 SELECT stock_id, trade_id, trade_date, q AS signed_qty,
        CAST(sum(q) OVER (PARTITION BY stock_id ORDER BY trade_date, trade_id
                          ROWS UNBOUNDED PRECEDING) AS BIGINT) AS position
@@ -587,59 +372,5 @@ SELECT days.stock_id, days.day, qd.price, days.day = qd.quote_date AS quoted
 FROM days ASOF LEFT JOIN qd ON days.stock_id = qd.stock_id AND days.day >= qd.quote_date
 """
 
-POSITION_HISTORY_SQL = f"""
-WITH ends AS (SELECT CAST(last_day(g.d) AS DATE) AS as_of
-              FROM generate_series(DATE '2019-01-01', DATE '2022-12-01', INTERVAL 1 MONTH) AS g(d)),
-v AS ({_VALID_TRADES_SQL}),
-x AS (SELECT ends.as_of, v.* FROM ends JOIN v ON v.trade_date <= ends.as_of),
-p AS (SELECT *, sum(q) OVER (PARTITION BY as_of, stock_id ORDER BY trade_date, trade_id
-                             ROWS UNBOUNDED PRECEDING) AS pos FROM x),
-e AS (SELECT *, pos - q AS b,
-             min(pos) OVER (PARTITION BY as_of, stock_id ORDER BY trade_date DESC, trade_id DESC
-                            ROWS UNBOUNDED PRECEDING) AS lo,
-             max(pos) OVER (PARTITION BY as_of, stock_id ORDER BY trade_date DESC, trade_id DESC
-                            ROWS UNBOUNDED PRECEDING) AS hi FROM p),
-agg AS (SELECT as_of, stock_id, sum(q) AS qty,
-               sum(CASE WHEN q > 0 THEN greatest(0, lo - greatest(b, 0))
-                        ELSE least(0, hi - least(b, 0)) END * price) AS cost,
-               sum(q * price) AS flow
-        FROM e GROUP BY as_of, stock_id),
-qd AS (SELECT stock_id, quote_date, max(price) AS price FROM quotes WHERE price IS NOT NULL
-       GROUP BY stock_id, quote_date),
-ql AS (SELECT ends.as_of, qd.stock_id, arg_max(qd.price, qd.quote_date) AS quote
-       FROM ends JOIN qd ON qd.quote_date <= ends.as_of GROUP BY ends.as_of, qd.stock_id),
-s AS (SELECT stock_id FROM trades UNION SELECT stock_id FROM quotes)
-SELECT ends.as_of, s.stock_id,
-       CAST(coalesce(qty, 0) AS BIGINT) AS quantity,
-       CASE WHEN coalesce(qty, 0) <> 0 THEN CAST(cost AS DOUBLE) / qty END AS avg_price,
-       CAST(coalesce(cost - flow, 0) AS DOUBLE) AS realized,
-       CASE WHEN coalesce(qty, 0) = 0 THEN 0.0 ELSE CAST(quote * qty - cost AS DOUBLE) END AS unrealized
-FROM ends CROSS JOIN s
-LEFT JOIN agg ON agg.as_of = ends.as_of AND agg.stock_id = s.stock_id
-LEFT JOIN ql ON ql.as_of = ends.as_of AND ql.stock_id = s.stock_id
-"""
-
 STREAM_POSITIONS_SQL = POSITION_REPORT_SQL.replace(
     f"DATE '{DEFAULT_AS_OF.isoformat()}'", "(SELECT max(trade_date) FROM trades)")
-
-# Quadratic by design (stack cost after every prefix), for small test tables only.
-REALIZED_BY_TRADE_SQL = f"""
-WITH v AS ({_VALID_TRADES_SQL} AND trade_date <= DATE '{DEFAULT_AS_OF.isoformat()}'),
-p AS (SELECT *, sum(q) OVER (PARTITION BY stock_id ORDER BY trade_date, trade_id ROWS UNBOUNDED PRECEDING) AS pos,
-             sum(q * price) OVER (PARTITION BY stock_id ORDER BY trade_date, trade_id ROWS UNBOUNDED PRECEDING) AS flow,
-             row_number() OVER (PARTITION BY stock_id ORDER BY trade_date, trade_id) AS rn FROM v),
-pairs AS (SELECT i.stock_id, i.rn AS ri, j.rn AS rj, j.q, j.price, j.pos - j.q AS b, j.pos
-          FROM p i JOIN p j ON i.stock_id = j.stock_id AND j.rn <= i.rn),
-w AS (SELECT *, min(pos) OVER (PARTITION BY stock_id, ri ORDER BY rj DESC ROWS UNBOUNDED PRECEDING) AS lo,
-                max(pos) OVER (PARTITION BY stock_id, ri ORDER BY rj DESC ROWS UNBOUNDED PRECEDING) AS hi
-      FROM pairs),
-c AS (SELECT stock_id, ri, sum(price * CASE WHEN q > 0 THEN greatest(0, lo - greatest(b, 0))
-                                            ELSE least(0, hi - least(b, 0)) END) AS cost
-      FROM w GROUP BY stock_id, ri),
-r AS (SELECT p.stock_id, p.trade_id, p.trade_date, p.q, p.price, p.flow, c.cost,
-             lag(c.cost, 1, 0) OVER (PARTITION BY p.stock_id ORDER BY p.rn) AS prev_cost
-      FROM p JOIN c ON c.stock_id = p.stock_id AND c.ri = p.rn)
-SELECT stock_id, trade_id, trade_date, CAST(cost - prev_cost - q * price AS DOUBLE) AS realized,
-       CAST(cost - flow AS DOUBLE) AS cumulative
-FROM r
-"""

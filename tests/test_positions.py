@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from bursar.plans import lots
 from bursar.plans import positions as P
 from tests.helpers import close, d, frame, rows_of
 
@@ -44,17 +45,20 @@ def test_worked_example_report(spark):
 
 def test_worked_example_lots_and_realized(spark):
     trades = trades_frame(spark, EXAMPLE)
-    lots = rows_of(P.open_lots(trades, "2021-03-31"))
-    assert [(r["trade_id"], r["open_qty"], float(r["price"])) for r in lots] == [(5, -2, 6.0)]
-    real = rows_of(P.realized_by_trade(trades, "2021-03-31"), "trade_id")
+    left = rows_of(P.open_lots(trades, "2021-03-31"))
+    assert [(r["trade_id"], r["open_qty"], float(r["price"])) for r in left] == [(5, -2, 6.0)]
+    closed = rows_of(lots.closed_lots(trades, "2021-03-31"), "trade_id", "lot_trade_id")
+    pairs = {(r["trade_id"], r["lot_trade_id"]): (r["closed_qty"], float(r["realized"])) for r in closed}
+    assert {pair: pairs[pair] for pair in ((4, 3), (4, 2), (7, 6), (7, 5))} == {(4, 3): (5, 15), (4, 2): (12, 12), (7, 6): (10, -10), (7, 5): (5, -10)}
+    real = rows_of(lots.realized_by_trade(trades, "2021-03-31"), "trade_id")
     assert [r["realized"] for r in real] == [0, 0, 0, 27, 10, 0, -20]
     assert [r["cumulative"] for r in real] == [0, 0, 0, 27, 37, 37, 17]
 
 
 def test_intermediate_states(spark):
     trades = trades_frame(spark, EXAMPLE)
-    lots = rows_of(P.open_lots(trades, "2021-03-04"), "trade_id")
-    assert [(r["trade_id"], r["open_qty"]) for r in lots] == [(1, 10), (2, 3)]
+    left = rows_of(P.open_lots(trades, "2021-03-04"), "trade_id")
+    assert [(r["trade_id"], r["open_qty"]) for r in left] == [(1, 10), (2, 3)]
     quotes = quotes_frame(spark, [(7, "2021-03-01", "5")])
     (row,) = rows_of(P.position_report(trades, quotes, "2021-03-04"))
     assert row["quantity"] == 13 and close(row["avg_price"], 68 / 13)
@@ -129,10 +133,10 @@ def test_matches_plain_stack(spark, seed):
         assert close(got[sid]["realized"], realized)
         quote = {1: 10, 2: 20, 3: 30}[sid]
         assert close(got[sid]["unrealized"], quote * qty - cost if qty else 0)
-    lots = rows_of(P.open_lots(trades, "2021-12-31"))
+    left = rows_of(P.open_lots(trades, "2021-12-31"))
     for sid, (qty, _, _) in want.items():
-        assert sum(r["open_qty"] for r in lots if r["stock_id"] == sid) == qty
-    per_trade = rows_of(P.realized_by_trade(trades, "2021-12-31"))
+        assert sum(r["open_qty"] for r in left if r["stock_id"] == sid) == qty
+    per_trade = rows_of(lots.realized_by_trade(trades, "2021-12-31"))
     last = {}
     for r in sorted(per_trade, key=lambda r: (r["stock_id"], r["trade_date"], r["trade_id"])):
         last[r["stock_id"]] = r["cumulative"]
@@ -147,7 +151,7 @@ def _rows_by_stock(df):
 def test_month_end_history_equals_report_at_each_month_end(spark, odd_dir):
     from bursar.sources.tables import read_table
     trades, quotes = read_table(spark, odd_dir, "trades"), read_table(spark, odd_dir, "quotes")
-    hist = P.position_history(trades, quotes, "2019-01-31", "2022-12-31")
+    hist = lots.position_history_month_end(spark, odd_dir)
     for as_of in ("2019-03-31", "2020-02-29", "2021-06-30", "2022-12-31"):
         got = _rows_by_stock(hist.where(F.col("as_of") == as_of).drop("as_of"))
         want = _rows_by_stock(P.position_report(trades, quotes, as_of))
@@ -162,7 +166,7 @@ def test_month_end_history_equals_report_at_each_month_end(spark, odd_dir):
 def test_realized_by_trade_adds_up_to_report(spark, odd_dir):
     from bursar.sources.tables import read_table
     trades, quotes = read_table(spark, odd_dir, "trades"), read_table(spark, odd_dir, "quotes")
-    per_trade = P.realized_by_trade(trades, "2021-12-31").collect()
+    per_trade = lots.realized_by_trade(trades, "2021-12-31").collect()
     last = {}
     for r in sorted(per_trade, key=lambda r: (r["stock_id"], r["trade_date"], r["trade_id"])):
         last[r["stock_id"]] = r["cumulative"]
@@ -204,7 +208,7 @@ def test_realized_per_trade_matches_stack_over_months(spark, seed):
             # long runs of one side make lots live across months and positions cross zero
             side = "B" if rnd.random() < (0.7 if (tid // 40) % 2 else 0.3) else "S"
             rows.append((tid, sid, day, side, rnd.randint(1, 25), str(rnd.randint(1, 60))))
-    got = {r["trade_id"]: r for r in P.realized_by_trade(trades_frame(spark, rows), "2021-12-31").collect()}
+    got = {r["trade_id"]: r for r in lots.realized_by_trade(trades_frame(spark, rows), "2021-12-31").collect()}
     want = _stack_per_trade(rows)
     assert set(got) == set(want)
     for t, w in want.items():
