@@ -124,6 +124,28 @@ def test_fingerprints(corpus, nothing):
     assert fingerprints.fingerprint(nothing, ["doc_id"], fingerprints.outside_lexicon(nothing)).isEmpty()
 
 
+def test_fingerprints_of_large_groups(spark):
+    """Two groups of near copies, each a third of the rows, stay apart and near their own edited texts."""
+    random.seed(5)
+    word = lambda: f"w{random.randint(0, 10**9)}"
+    bases = [[word() for _ in range(size)] for size in (200, 200, 33)]
+    rows = [(i, " ".join([*bases[i % 3], word()] if i % 3 < 2 else [word() for _ in range(100)])) for i in range(300)]
+    edited = [" ".join(bases[0][:170] + [word() for _ in range(30)]), " ".join(bases[2]), " ".join(bases[2][:-2])]
+    docs = spark.createDataFrame(rows + [(300 + i, x) for i, x in enumerate(edited)], "doc_id long, text string")
+    outside = fingerprints.outside_lexicon(docs.where("doc_id < 300"))
+    got = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint(docs, ["doc_id"], outside).collect()}
+    pairs = spark.createDataFrame([(got[a], got[b]) for a, b in ((0, 3), (0, 1), (0, 300), (0, 2), (301, 302))], "a string, b string")
+    near, other_group, edit, alone, short = [r[0] for r in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert near > 0.7 and other_group < 0.1 and edit > 0.2 and alone < 0.1 and short > 0.5
+
+
+def test_lexicon_counts_copies_once(spark):
+    texts = ["copied words"] * 50 + [f"common own{i}" for i in range(100)]
+    docs = spark.createDataFrame([(x,) for x in texts], "text string")
+    slot = lambda x: spark.range(1).select(F.pmod(F.xxhash64(F.lit(x)), F.lit(fingerprints.SLOTS))).first()[0]
+    assert [r["slot"] for r in fingerprints.outside_lexicon(docs).collect()] == [slot("common")]
+
+
 def test_shingle_sets():
     texts = [r[1] for r in ROWS] + ["a b c d A B C D", "x\vy", "b a"]
     words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
