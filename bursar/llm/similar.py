@@ -37,6 +37,8 @@ from bursar.operators.lineage import stage_table
 
 WIDTH = 4
 PERCENT = 85
+# What the corpus's preparation takes for near copies: shingles of five words, a similarity of 0.8.
+NEAR_COPY_WIDTH, NEAR_COPY_PERCENT = 5, 80
 CELLS = 128
 # Sets with one signature are gone through by so many at a time.
 SLICE = 4096
@@ -231,6 +233,6 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of linked documents. All columns stay."""
-    found = similar_groups(docs)
+    """The document with the smallest id of each group of near copies. All columns stay."""
+    found = similar_groups(docs, NEAR_COPY_WIDTH, NEAR_COPY_PERCENT)
     return without(docs, found.where("component_id != doc_id").select("doc_id"))

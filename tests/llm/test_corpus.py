@@ -177,6 +177,13 @@ def test_similar_documents(spark, corpus, nothing):
     assert similar.similar_groups(nothing).isEmpty()
 
 
+def test_near_copies_with_more_text_go(spark):
+    words = [f"w{i}" for i in range(250)]
+    docs = spark.createDataFrame([(1, " ".join(words[:200])), (2, " ".join(words[:240])), (3, " ".join(words[:150] + words[:0:-1]))], "doc_id long, text string")
+    assert [r["component_id"] for r in similar.similar_groups(docs).orderBy("doc_id").collect()] == [1, 2, 3]
+    assert sorted(r["doc_id"] for r in similar.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_sharding(spark):
     keys = spark.range(20_000)
     shard = lambda weights: sharding.assign_shard(F.col("id"), sharding.shard_tree(weights))
