@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursar.llm.tables import documents, without
+from bursar.llm.tables import documents
 from bursar.operators.lineage import stage_table
 
 PRIME = (1 << 31) - 1
@@ -124,9 +124,20 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts. All columns stay."""
-    found = stage_table(find_copies(docs))
-    left = without(docs, found.where(~F.col("kept") & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("doc_id"))
-    # a repeated row has the id of the row that stays
-    repeated = found.where(~F.col("kept") & F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id"])
+    """One document of each group of equal texts. All columns stay.
+
+    Rows are told apart by id and text, as ids can be null or shared by
+    different texts. Of rows that repeat both, the one with the most code
+    points stays.
+    """
+    copies = find_copies(docs).where("group_size > 1").groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    listed = stage_table(copies.where("NOT kept OR n > 1").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__text"), "kept"))
+    text = F.coalesce("text", F.lit(""))
+    own = docs.withColumn("__digest", F.sha2(F.translate(text, SPACE.decode(), ""), 256))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__text"))
+    left = own.join(listed.select("__id", "__text"), same, "left_anti").select(*docs.columns)
+    repeated = listed.where("kept").select("__id", "__text")
+    if repeated.isEmpty():
+        return left
+    again = own.join(repeated, same, "left_semi").groupBy("doc_id", "__digest")
+    return left.unionByName(again.agg(F.max_by(F.struct(*docs.columns), F.length(text)).alias("__row")).select("__row.*"))

@@ -205,6 +205,12 @@ def test_exact_duplicates(corpus, nothing):
     assert exact_duplicates.find_copies(nothing).isEmpty()
 
 
+def test_copies_with_null_and_shared_ids(spark):
+    rows = [(None, "same"), (1, "same"), (None, "unique"), (5, "x"), (5, "y"), (6, "z"), (6, "z "), (7, "x"), (None, "n"), (None, "n")]
+    kept = exact_duplicates.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "same"), (None, "unique"), (5, "x"), (5, "y"), (6, "z "), (None, "n")], key=str)
+
+
 def test_composed_fingerprints_and_clashes(spark):
     data = LONG.encode()
     base, at = exact_duplicates.BASES[0], exact_duplicates.CHUNK + 17
