@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bursar.llm.tables import documents, without
+from bursar.llm.tables import documents
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -130,6 +130,14 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents whose language can be told; those without any letter go. All columns stay."""
-    found = identify(docs, learn_profiles(docs))
-    return without(docs, found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"))
+    """The documents whose language can be told; those without any letter go. All columns stay.
+
+    Without any labelled document there are no profiles, and every text with a
+    letter stays. So does one that shares its id with a text without letters.
+    """
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(letters)
+    gone = identify(docs, profiles).where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("__gone"))
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("__gone")) & ~letters, "left_anti")

@@ -33,6 +33,13 @@ def test_language(corpus, nothing):
     assert kept.columns == corpus.columns and {r["doc_id"] for r in kept.collect()} == {1, 2, 3, 7, 8, 10, 11}
 
 
+def test_documents_without_labels_stay(spark, corpus):
+    kept = language.keep_identified(spark, corpus.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.columns == corpus.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 7, 8, 10, 11, 11]
+    shared = spark.createDataFrame([(None, "12", "en"), (None, ENGLISH, "en")], "doc_id long, text string, lang string")
+    assert [r["text"] for r in language.keep_identified(spark, shared, "").collect()] == [ENGLISH]
+
+
 def test_language_on_held_out_documents(spark, mid_dir):
     got = language.predicted_languages(spark, mid_dir).where("held_out").join(spark.read.parquet(f"{mid_dir}/documents.parquet"), "doc_id")
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
