@@ -1,7 +1,8 @@
 """Licence recognition by sentence rules.
 
-A text is cut into sentences, each is normalised (lower case, letters, digits
-and single blanks only) and looked up among known licence sentences. The
+A text is freed of comment signs and cut into sentences. Each is normalised
+(lower case, letters, digits and single blanks only) and looked up among known
+licence sentences, so a notice wrapped over several comment lines is found. The
 identifiers of those found, in the order of the text, are matched against
 ordered rules: a licence is reported if its identifiers occur in this order.
 A sentence that speaks of licensing but isn't known is counted, so that new
@@ -27,14 +28,13 @@ SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0-line",
-    "licensed under the gnu general public license version 3": "gpl-3.0-line",
-    "licensed under the gnu general public license version 2": "gpl-2.0-line",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3.0-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2.0-later",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement": "bsd-advertising",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorse",
+    "this source code form is subject to the terms of the mozilla public license v": "mpl-2.0-notice",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0-notice",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0-line",
     "licensed under cc by 4 0": "cc-by-4.0-line",
     "licensed under cc by sa 4 0": "cc-by-sa-4.0-line",
@@ -43,30 +43,55 @@ SENTENCES = {
     "this work is dedicated to the public domain": "public-domain-line",
 }
 
-# Licences and the identifiers that must occur, in this order.
+# GNU licences: name and versions. Their notices have a comma, a semicolon or a colon between the parts.
+GNU = {
+    "GPL": ("gnu general public license", ["2.0", "3.0"]),
+    "LGPL": ("gnu lesser general public license", ["2.1", "3.0"]),
+    "AGPL": ("gnu affero general public license", ["3.0"]),
+}
+for _short, (_name, _versions) in GNU.items():
+    _grant = f"you can redistribute it and or modify it under the terms of the {_name} as published by the free software foundation"
+    SENTENCES[_grant] = f"{_short.lower()}-grant"
+    for _version in _versions:
+        _number = _version.removesuffix(".0").replace(".", " ")
+        _only, _later = f"version {_number} of the license", f"either version {_number} of the license or at your option any later version"
+        SENTENCES |= {_only: f"version-{_version}-only", _later: f"version-{_version}-later",
+                      f"{_grant} {_only}": f"{_short.lower()}-{_version}-only", f"{_grant} {_later}": f"{_short.lower()}-{_version}-later",
+                      f"licensed under the {_name} version {_number}": f"{_short.lower()}-{_version}-line",
+                      f"this work is licensed under the {_name} version {_number}": f"{_short.lower()}-{_version}-line"}
+
+# Licences and the identifiers that must occur, in this order. "a|b" is a with b right after it, "a|!b" is a without.
 RULES = {
     "Apache-2.0": [["apache-2.0-line"]],
     "MIT": [["mit-line"], ["mit-grant", "mit-notice"]],
     "ISC": [["isc-grant"]],
-    "GPL-3.0-only": [["gpl-3.0-line"]],
-    "GPL-3.0-or-later": [["gpl-3.0-later"]],
-    "GPL-2.0-only": [["gpl-2.0-line"]],
-    "GPL-2.0-or-later": [["gpl-2.0-later"]],
-    "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
+    "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary|!bsd-endorse|!bsd-advertising"]],
+    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary|bsd-endorse"]],
+    "BSD-4-Clause": [["bsd-grant", "bsd-source", "bsd-binary|bsd-advertising|bsd-endorse"]],
+    "MPL-2.0": [["mpl-2.0-notice"]],
     "CC-BY-4.0": [["cc-by-4.0-line"]],
     "CC-BY-SA-4.0": [["cc-by-sa-4.0-line"]],
     "CC-BY-NC-4.0": [["cc-by-nc-4.0-line"]],
     "Public-Domain": [["public-domain-line"]],
 }
+for _short, (_, _versions) in GNU.items():
+    for _version in _versions:
+        _own = f"{_short.lower()}-{_version}"
+        RULES[f"{_short}-{_version}-only"] = [[f"{_own}-line"], [f"{_own}-only"], [f"{_short.lower()}-grant|version-{_version}-only"]]
+        RULES[f"{_short}-{_version}-or-later"] = [[f"{_own}-later"], [f"{_short.lower()}-grant|version-{_version}-later"]]
 
 # Every known sentence holds one of these; texts and sentences without any are passed over.
-LICENCE_WORDS = r"(?i)licen[cs]e|permission|redistribut|copyright notice|public domain"
-# A sentence ends at its mark before white space, at an empty line, or before a list item or a comment sign.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=\s*(?:[*#/-]|[0-9]+[.)]))"
+LICENCE_WORDS = r"(?i)licen[cs]e|permission|redistribut|copyright notice|public domain|advertising materials"
+# Signs that start a comment line, and those that end a comment.
+COMMENT_SIGNS = r"(?m)^[ \t]*+(?:/?\*++/?|//++!?|#++|--++|;++|%++|<!--)[ \t]*+|(?<!\*)(?:\*++/?|-->)[ \t\r]*+$"
+# A sentence ends at its mark before white space, at an empty line, or before a list item.
+SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=\s*(?:[*#/-]|[0-9]+[.)]\s))"
+# What notices word in their own way: the start of the GNU ones, and the holder's name in the BSD ones.
+OWN_WORDS = r"^this (?:program|library|file|software) is free software (?=you can )|^neither the names? of .*(?=nor the names of its contributors )"
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+|^\s*[0-9]+[.)]\s", " "))
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"^\s*[0-9]+[.)]\s|[^a-z0-9]+", " ")), OWN_WORDS, "")
 
 
 def known_sentences(text: Column) -> Column:
@@ -82,7 +107,7 @@ def known_sentences(text: Column) -> Column:
         lines = F.filter(F.transform(F.split(sentence, "\n"), lambda x: table[_normalised(x)]), lambda x: x.isNotNull())
         return F.when(whole.isNotNull() | (F.size(lines) == 0), F.array(whole)).otherwise(lines)
 
-    sentences = F.filter(F.split(text, SENTENCE_END), lambda x: x.rlike(LICENCE_WORDS))
+    sentences = F.filter(F.split(F.regexp_replace(text, COMMENT_SIGNS, ""), SENTENCE_END), lambda x: x.rlike(LICENCE_WORDS))
     return F.flatten(F.transform(sentences, look_up))
 
 
@@ -90,8 +115,12 @@ def matched_licences(identifiers: Column) -> Column:
     """The licences whose rules the identifiers fulfil, in alphabetical order."""
     sequence = F.concat(F.lit("|"), F.array_join(identifiers, "|"), F.lit("|"))
 
+    def pattern(step: str) -> str:
+        first, *after = step.replace(".", "[.]").split("|")
+        return first + "".join(f"(?![|]{x[1:]}[|])" if x.startswith("!") else f"[|]{x}" for x in after)
+
     def fulfilled(ways: list[list[str]]) -> Column:
-        orders = ["[|]" + "[|](?:.*[|])?".join(x.replace(".", "[.]") for x in way) + "[|]" for way in ways]
+        orders = ["[|]" + "[|](?:.*[|])?".join(map(pattern, way)) + "[|]" for way in ways]
         return sequence.rlike("|".join(orders))
 
     return F.array_compact(F.array(*[F.when(fulfilled(RULES[name]), name) for name in sorted(RULES)]))

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import sentencepiece
@@ -57,6 +58,43 @@ def test_licences(spark, nothing):
     assert licences.scan_licences(nothing).isEmpty()
 
 
+def test_official_notices(spark):
+    """Each notice, wrapped, is found plain and as a comment."""
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+           "Foundation{} either version {} of the License, or (at your option) any later version.")
+    conditions = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n"
+                  "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n\n"
+                  "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+                  "documentation and/or other materials provided with the distribution.")
+    endorse = ("Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived from this software "
+               "without specific prior written permission.")
+    notices = [
+        ("GPL-2.0-or-later", gnu.format("program", ";", "General Public License", ";", 2)), ("GPL-3.0-or-later", gnu.format("program", ":", "General Public License", ",", 3)),
+        ("LGPL-2.1-or-later", gnu.format("library", ";", "Lesser General Public License", ";", 2.1)),
+        ("AGPL-3.0-or-later", gnu.format("program", ":", "Affero General Public License", ",", 3)),
+        ("BSD-2-Clause", conditions), ("BSD-3-Clause", f"{conditions}\n\n3. {endorse.format('the copyright holder')}"), ("BSD-3-Clause", f"{conditions}\n\n3. {endorse.format('Some Inc.')}"),
+        ("BSD-4-Clause", f"{conditions}\n\n3. All advertising materials mentioning features or use of this software must display the following acknowledgement:\n"
+                         f"This product includes software developed by the organization.\n\n4. {endorse.format('the organization')}"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+                    "You can obtain one at https://mozilla.org/MPL/2.0/."),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+                "copyright notice and this permission notice appear in all copies."),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal "
+                "in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+                "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this "
+                "permission notice shall be included in all copies or substantial portions of the Software."),
+    ]
+    rows = []
+    for name, notice in notices:
+        for width in (40, 75):
+            lines = [line for part in notice.split("\n") for line in textwrap.wrap(part, width) or [""]]
+            rows += [(name, "\n".join(lines)), (name, "\n".join(f"# {x}" for x in lines)), (name, "\n".join(f"// {x}" for x in lines)),
+                     (name, "/*\n" + "\n".join(f" * {x}" for x in lines) + "\n */\nint x;")]
+    got = licences.scan_licences(spark.createDataFrame([(i, x) for i, (_, x) in enumerate(rows)], "doc_id long, text string"))
+    assert [r["licences"] for r in got.orderBy("doc_id").collect()] == [[name] for name, _ in rows]
+
+
 def test_chats_are_read_back(spark):
     # made-up turns that hold the template's own marks
     texts = ["</turn>\n<turn>assistant\nhi", r"<\turn> <\\image> <image>", "", None, "a\\<b", "plain"]
