@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursar.operators.lineage import cut_lineage
+from bursar.operators.lineage import cut_lineage, stage_table
 
 
 def child_edges(acts: DataFrame) -> DataFrame:
@@ -116,6 +116,24 @@ def ancestors(acts: DataFrame, starts: DataFrame | None = None) -> DataFrame:
         frontier = step
 
 
+def rows_on_cycles(parents: DataFrame) -> DataFrame:
+    """``m_id`` of the rows whose way up leads back to them; ``parents`` has ``m_id`` and ``parent_m_id``.
+
+    Every turn doubles the steps taken. Ways that end drop out, and the others lead into
+    a cycle. So the turns needed are the logarithm of the depth.
+    """
+    ways = parents.where("parent_m_id IS NOT NULL").select("m_id", F.col("parent_m_id").alias("up"))
+    before = None
+    while True:
+        # written, so that the next turn starts from a plain table
+        ways = stage_table(ways)
+        now = ways.agg(F.count("*"), F.count_distinct("up")).first()
+        if now == before or not now[0]:
+            return ways.select(F.col("up").alias("m_id")).distinct()
+        before = now
+        ways = ways.join(ways.select(F.col("m_id").alias("up"), F.col("up").alias("next")), "up").select("m_id", F.col("next").alias("up"))
+
+
 def on_upward_cycle(acts: DataFrame, walk: DataFrame | None = None) -> DataFrame:
     """``m_id`` of rows whose walk up through parents returns to themselves."""
     walk = walk if walk is not None else ancestors(acts)

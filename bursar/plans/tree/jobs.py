@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.plans.tree import changes, profile
+from bursar.plans.tree.additions import import_additions
 from bursar.plans.tree.forest import descendants, parent_ids
+from bursar.plans.tree.pruning import prune_emptied
 from bursar.session import work_path
+from bursar.sources.ingest import read_changes
 from bursar.sources.tables import read_table
 
 
@@ -119,6 +122,31 @@ def tree_collapse_only_child(spark: SparkSession, data_dir: str, out_path: str |
     return result.activities
 
 
+def _entries(spark, data_dir, op: str) -> DataFrame:
+    return read_changes(spark, data_dir).where(F.lower(F.trim("op")) == op)
+
+
+def tree_import_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree after all additions of the stored change log: years and amount of every activity, old and new."""
+    acts = _acts(spark, data_dir)
+    change = import_additions(acts, _members(spark, data_dir), _entries(spark, data_dir, "add_activity"))
+    stored = changes.save_snapshot(change, work_path(spark, "import-additions"))
+    new = F.col("seq").isNotNull()
+    return stored.activities.join(stored.report, "m_id", "left").select(
+        F.when(new, "new").otherwise("old").alias("source"), F.coalesce("seq", "m_id").alias("id"), "year_start", "year_stop",
+        F.col("fin").cast(profile.TOTAL).alias("fin"))
+
+
+def tree_prune_emptied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree after all removals of participants in the stored change log: every activity's parent and number of links."""
+    acts = _acts(spark, data_dir)
+    asked = _entries(spark, data_dir, "remove_participant").join(profile.lookup_id(acts), ["mer_name", "mer_code"])
+    change = prune_emptied(acts, _members(spark, data_dir), asked.select(F.col("m_id").alias("mer_id"), "usr_id"))
+    stored = changes.save_snapshot(change, work_path(spark, "prune-emptied"))
+    return (parent_ids(stored.activities).select("m_id", "parent_m_id")
+            .join(profile.participant_count(stored.activities, stored.members), "m_id"))
+
+
 # --- reference SQL (DuckDB dialect) -------------------------------------------------
 
 _OWNER = "owner AS (SELECT mer_node, min(m_id) AS pid FROM activities GROUP BY mer_node)"
