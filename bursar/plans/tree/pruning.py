@@ -36,27 +36,33 @@ def _highest_losers(sole: DataFrame, losers: DataFrame) -> DataFrame:
             return ways.where("target IS NOT NULL").select("m_id", F.col("target").alias("target_m_id"))
 
 
+def close_gaps(acts: DataFrame, members: DataFrame, losers: DataFrame) -> TreeChange:
+    """Tidy up below ``losers`` (m_id), activities that lost a child: merge single children, then rebuild the codes.
+
+    Rows on a cycle never merge.
+    """
+    parents = stage_table(parent_ids(acts).select("m_id", "parent_m_id"))
+    single = (parents.where("parent_m_id IS NOT NULL").groupBy("parent_m_id").agg(F.min("m_id").alias("m_id"), F.count("*").alias("n")).where("n = 1")
+              .join(rows_on_cycles(parents), "m_id", "left_anti"))
+    merged = stage_table(_highest_losers(single.select("m_id", "parent_m_id"), losers))
+    result = merge_into_targets(acts, members, merged, recode=False)
+    tops = losers.join(merged, "m_id", "left_anti").select(F.col("m_id").alias("start_id"))
+    return TreeChange(recode_below(stage_table(result.activities), stage_table(tops)), result.members)
+
+
 def prune_emptied(acts: DataFrame, members: DataFrame, requests: DataFrame) -> TreeChange:
     """Unlink users from leaves and delete the leaves that lost their last link; ``requests`` has ``mer_id`` and ``usr_id``.
 
     Requests for unknown activities, for ones with children and without a user
     change nothing; their order and repeats don't matter. Links without a known
-    user are links too. Rows on a cycle never merge. Codes are rebuilt below
-    every parent that lost a child.
+    user are links too. Then the gaps are closed.
     """
     parents = stage_table(parent_ids(acts).select("m_id", "parent_m_id"))
     inner = parents.select(F.col("parent_m_id").alias("mer_id"))
     asked = requests.select("mer_id", "usr_id").distinct().join(inner, "mer_id", "left_anti").withColumn("_asked", F.lit(True))
     links = stage_table(members.join(asked, ["mer_id", "usr_id"], "left").withColumn("_asked", F.coalesce("_asked", F.lit(False))))
     emptied = links.groupBy("mer_id").agg(F.every("_asked").alias("_all")).where("_all").select(F.col("mer_id").alias("m_id"))
-    emptied = stage_table(emptied.join(acts.select("m_id"), "m_id"))
-    links = links.where("NOT _asked").select(*members.columns)
-
-    losers = stage_table(parents.join(emptied, "m_id").where("parent_m_id IS NOT NULL").select(F.col("parent_m_id").alias("m_id")).distinct())
-    left = parents.join(emptied, "m_id", "left_anti").where("parent_m_id IS NOT NULL")
-    single = left.groupBy("parent_m_id").agg(F.min("m_id").alias("m_id"), F.count("*").alias("n")).where("n = 1")
-    merged = stage_table(_highest_losers(single.select("m_id", "parent_m_id").join(rows_on_cycles(parents), "m_id", "left_anti"), losers))
+    emptied = stage_table(parents.join(emptied, "m_id"))
+    losers = stage_table(emptied.where("parent_m_id IS NOT NULL").select(F.col("parent_m_id").alias("m_id")).distinct())
     rest = stage_table(acts.join(emptied, "m_id", "left_anti").select(*acts.columns))
-    result = merge_into_targets(rest, links, merged, recode=False)
-    tops = losers.join(merged, "m_id", "left_anti").select(F.col("m_id").alias("start_id"))
-    return TreeChange(recode_below(stage_table(result.activities), stage_table(tops)), result.members)
+    return close_gaps(rest, links.where("NOT _asked").select(*members.columns), losers)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
 from bursar.plans.tree import jobs
 from bursar.plans.tree.additions import import_additions
+from bursar.plans.tree.changes import TreeChange
+from bursar.plans.tree.log import apply_log, tree_apply_change_log
 from bursar.plans.tree.pruning import prune_emptied
-from bursar.sources.ingest import read_changes
+from bursar.sources.ingest import check_changes, read_changes
 from bursar.sources.tables import read_table
 
 
@@ -166,3 +168,151 @@ def test_chains_merge_into_the_highest_parent(spark):
     assert {(r["m_id"], r["mer_parent"], r["mer_code"]) for r in change.activities.collect()} == {(1, None, "1"), (5, 1, "1.1"), (6, 1, "1.2")}
     assert sorted((r["mer_id"], r["usr_id"] or 0) for r in change.members.collect()) == [(1, 8), (5, 0)]
     assert prune_emptied(acts, members, requests.where("false")).activities.count() == 7
+
+
+class Log(Tree):
+    """A change log carried out on all activities at once: every total is added up anew, every walk starts from the root."""
+
+    def __init__(self, spark, folder):
+        super().__init__(spark, folder)
+        keys = Counter((r["mer_name"], r["mer_code"]) for r in self.rows.values())
+        self.shared = {key for key, n in keys.items() if n > 1 and key[1] is not None}
+        self.links = [[r["mer_id"], r["usr_id"]] for r in read_table(spark, folder, "activity_members").collect()]
+        self.lost = set()
+
+    def up(self, i):
+        found = []
+        while (i := self.parent[i]) is not None and i not in found:
+            found.append(i)
+        return found
+
+    def fixed(self, i):
+        return self.rows[i]["type_fin"] == 1
+
+    def set_amount(self, i, amount):
+        row, above = self.rows[i], self.up(i)
+        anchor = next((a for a in above if self.fixed(a)), None)
+        if self.children(i) and amount < self.total(i):
+            return False
+        if self.fixed(i):
+            allowed = row["fin"] is not None and amount <= row["fin"]
+        elif anchor is None or self.rows[anchor]["fin"] is None:
+            allowed = False
+        elif anchor == above[0]:
+            allowed = amount <= self.rows[anchor]["fin"] - self.total(anchor) + (row["fin"] or 0)
+        else:
+            allowed = amount < self.rows[anchor]["fin"]
+        return allowed and self.give(i, amount)
+
+    def give(self, i, amount):
+        before = {i: self.rows[i]["fin"]}
+        self.rows[i]["fin"], at = amount, self.parent[i]
+        while at is not None and self.rows[at]["fin"] is not None and self.total(at) > self.rows[at]["fin"]:
+            if self.fixed(at) or at in before:
+                for k, fin in before.items():
+                    self.rows[k]["fin"] = fin
+                return False
+            before[at] = self.rows[at]["fin"]
+            self.rows[at]["fin"], at = self.total(at), self.parent[at]
+        return True
+
+    def remove(self, i):
+        parent, below = self.parent[i], [i]
+        for k in below:
+            below += [x for x in self.children(k) if x not in below]
+        for k in below:
+            del self.rows[k], self.parent[k]
+        self.links = [x for x in self.links if x[0] not in below]
+        if parent in self.rows:
+            self.lost.add(parent)
+            at = parent if len(self.children(parent)) > 1 else None
+            met = set()
+            while at is not None and at not in met and not self.fixed(at) and self.rows[at]["fin"] is not None:
+                met.add(at)
+                self.rows[at]["fin"], at = self.total(at), self.parent[at]
+
+    def move_links(self, old, new):
+        self.links = [[new if a == old else a, u] for a, u in self.links]
+
+    def carry_out(self, e):
+        op, user, key = e["op"], e["usr_id"], (e["mer_name"], e["mer_code"])
+        if key in self.shared:
+            return "exists" if op == "add_activity" else "ambiguous"
+        if (e["parent_name"], e["parent_code"]) in self.shared:
+            return "ambiguous"
+        i = next(iter(self.named(*key)), None)
+        if op == "add_activity":
+            if i is not None:
+                return "exists"
+            parent, i = next(iter(self.named(e["parent_name"], e["parent_code"])), None), (e["seq"], 0)
+            amount = e["amount"]
+            if parent is not None and self.fixed(parent):
+                fin = self.rows[parent]["fin"]
+                amount = Decimal(-1) if fin is None else min(amount, fin - self.total(parent))
+            self.rows[i], self.parent[i] = e | {"fin": None if parent is not None else amount}, parent
+            if parent is not None and (amount < 0 or not self.give(i, amount)):
+                del self.rows[i], self.parent[i]
+                return "over_budget"
+            if parent is not None:
+                self.move_links(parent, i)
+            return "applied"
+        if i is None:
+            return "not_found"
+        mine = [u for a, u in self.links if a == i]
+        if op == "delete_activity":
+            self.remove(i)
+        elif op == "set_amount":
+            return "applied" if self.set_amount(i, e["amount"]) else "over_budget"
+        elif self.children(i):
+            return "not_leaf"
+        elif op == "add_participant":
+            row = self.rows[i]
+            if user in mine:
+                return "exists"
+            if not mine:
+                self.links.append([i, user])
+                return "applied" if self.set_amount(i, e["amount"]) else "linked_amount_declined"
+            if row["fin"] is None or not 0 <= e["amount"] < row["fin"]:
+                return "over_budget"
+            for k, fin in (1, row["fin"] - e["amount"]), (2, e["amount"]):
+                self.rows[e["seq"], k], self.parent[e["seq"], k] = row | {"mer_code": f"{row['mer_code']}.{k}", "fin": fin}, i
+            self.move_links(i, (e["seq"], 1))
+            self.links.append([(e["seq"], 2), user])
+        elif user not in mine:
+            return "not_linked"
+        elif op == "remove_participant":
+            self.links = [x for x in self.links if x != [i, user]]
+            if set(mine) == {user}:
+                self.remove(i)
+        elif e["new_usr_id"] in mine:
+            return "exists"
+        else:
+            self.links = [[a, e["new_usr_id"] if (a, u) == (i, user) else u] for a, u in self.links]
+        return "applied"
+
+
+def test_apply_log(spark, odd_dir, monkeypatch):
+    log = Log(spark, odd_dir)
+    acts, members, holders = (read_table(spark, odd_dir, x) for x in ("activities", "activity_members", "account_holders"))
+    checked = {r["seq"]: r for r in check_changes(read_changes(spark, odd_dir), holders).collect()}
+    want = {seq: checked[seq]["problem"] or log.carry_out(checked[seq].asDict()) for seq in sorted(checked)}
+    # what is left as it is until the gaps are closed, which has a test of its own
+    before = {}
+    monkeypatch.setattr("bursar.plans.tree.log.close_gaps", lambda *tables: before.update(zip("aml", tables, strict=True)) or TreeChange(*tables[:2]))
+    change = apply_log(acts, members, holders, read_changes(spark, odd_dir))
+    assert {r["seq"]: r["status"] for r in change.outcomes.collect()} == want
+    assert min(Counter(want.values())[x] for x in ("applied", "over_budget", "not_found", "not_leaf", "not_linked", "exists")) > 0
+
+    rows = {r["m_id"]: r for r in before["a"].collect()}
+    key = lambda r: (r["mer_name"], r["mer_code"], r["fin"], r["type_fin"])
+    owner = {r["mer_node"]: r for r in sorted(rows.values(), key=lambda r: -r["m_id"])}
+    got = Counter((key(r), r["mer_parent"] in owner and key(owner[r["mer_parent"]])) for r in rows.values())
+    assert got == Counter((key(r), log.parent[i] is not None and key(log.rows[log.parent[i]])) for i, r in log.rows.items())
+    named = lambda i, of: key(of[i]) if i in of else i
+    assert Counter((named(r["mer_id"], rows), r["usr_id"]) for r in before["m"].collect()) == Counter((named(i, log.rows), u) for i, u in log.links)
+    assert Counter(key(rows[r["m_id"]]) for r in before["l"].collect()) == Counter(key(log.rows[i]) for i in log.lost if i in log.rows)
+
+
+def test_change_log_is_written(spark, small_dir):
+    rows = tree_apply_change_log(spark, small_dir).collect()
+    assert len({r["m_id"] for r in rows}) == len({r["mer_node"] for r in rows}) == len(rows) > 0

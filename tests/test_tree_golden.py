@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from bursar.plans.tree import changes, profile
 from bursar.plans.tree.forest import descendants, parent_ids
+from bursar.plans.tree.log import apply_log
+from bursar.sources.ingest import CHANGE_LOG_SCHEMA
 from tests.helpers import frame, rows_of
 
 # m_id, code, parent node, node, start, stop, fin, type
@@ -185,18 +187,13 @@ def test_collapse_merges_whole_chain(spark):
 
 
 def test_change_log_equals_one_by_one(spark, acts, members, holders):
-    from bursar.plans.tree.log import LOG_COLS, apply_log
-
     def entry(seq, op, code, usr=None, amount=None):
-        return (seq, op, "P", code, None, None, None, None, None, None, None, usr, None,
-                None if amount is None else Decimal(amount))
+        return (seq, op, "P", code, None, None, None, None, None, None if amount is None else Decimal(amount), None, usr, None)
 
     log = spark.createDataFrame(
-        [entry(1, "add_participant", "1.2", CY, 100), entry(2, "update_amount", "1.1.1.1", amount=120),
+        [entry(1, "add_participant", "1.2", CY, 100), entry(2, "set_amount", "1.1.1.1", amount=120),
          entry(3, "delete_activity", "1.1.2")],
-        "seq long, op string, mer_name string, mer_code string, parent_name string, parent_code string, "
-        "cp long, year_start int, year_stop int, fin decimal(18,4), type_fin int, usr_id long, "
-        "new_usr_id long, amount decimal(18,4)").select(*LOG_COLS)
+        CHANGE_LOG_SCHEMA)
     batch = apply_log(acts, members, holders, log)
     a, m = acts, members
     step = changes.add_participants(a, m, holders, spark.createDataFrame(
@@ -272,17 +269,13 @@ def test_participants_of_one_leaf_take_turns(spark, acts, members, holders):
 
 
 def test_log_keeps_order_between_linked_names(spark, acts, members, holders):
-    from bursar.plans.tree.log import LOG_COLS, apply_log
-
-    def entry(seq, op, name, code, parent=None, fin=None, amount=None):
-        return (seq, op, name, code, parent and "P", parent, 1, 2021, 2021, fin and Decimal(fin), 0, None, None, amount and Decimal(amount))
+    def entry(seq, op, name, code, parent=None, amount=None):
+        return (seq, op, name, code, parent and "P", parent, 1, 2021, 2021, amount and Decimal(amount), 0, None, None)
 
     log = spark.createDataFrame(
         [entry(1, "add_activity", "P", "1.3", "1", 300), entry(2, "add_activity", "B", "1.4", "1", 50),
-         entry(3, "update_amount", "B", "1.4", amount=1), entry(4, "merge", "B", "1.4")],
-        "seq long, op string, mer_name string, mer_code string, parent_name string, parent_code string, "
-        "cp long, year_start int, year_stop int, fin decimal(18,4), type_fin int, usr_id long, "
-        "new_usr_id long, amount decimal(18,4)").select(*LOG_COLS)
+         entry(3, "set_amount", "B", "1.4", amount=1), entry(4, "merge", "B", "1.4")],
+        CHANGE_LOG_SCHEMA)
     out = apply_log(acts, members, holders, log)
     # the first addition takes all that the root has left
     assert {r.mer_code: r.fin for r in out.activities.where(F.col("mer_code").isin("1.3", "1.4")).collect()} == {"1.3": 300, "1.4": 0}
