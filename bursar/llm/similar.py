@@ -16,7 +16,7 @@ Groups of copies are never paired with themselves:
 * all sets with a signature are first compared with one of them, and linked
   sets form components;
 * only signatures whose sets are still in different components are gone
-  through, against a small count table of each set that rules out most pairs;
+  through, against a small sketch of each set that rules out most pairs;
 * what remains is compared by its texts.
 """
 
@@ -39,7 +39,7 @@ WIDTH = 4
 PERCENT = 85
 # What the corpus's preparation takes for near copies: shingles of five words, a similarity of 0.8.
 NEAR_COPY_WIDTH, NEAR_COPY_PERCENT = 5, 80
-CELLS = 128
+CELLS = 1024
 # Sets with one signature are gone through by so many at a time.
 SLICE = 4096
 
@@ -89,20 +89,24 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
-def cell_counts(found: np.ndarray) -> bytes:
-    """How many elements fall into each of ``CELLS`` cells, up to 255. Two sets differ in as many elements at least
-    as these counts do in total."""
-    return np.minimum(np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+def sketch(found: np.ndarray) -> bytes:
+    """For each of ``CELLS`` cells a bit that tells whether an odd number of elements falls into it.
+
+    Every element that is in one of two sets only changes one bit, so sets differ in as many elements at least as their
+    sketches do in bits.
+    """
+    odd = np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): ``n`` shingles, two digests of the set, its cell counts and signatures."""
+    """Per row of ``docs`` (doc_id, text): ``n`` shingles, two digests of the set, its sketch (``cells``) and signatures."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 some = batch.iloc[start:start + 1000]
                 rows = [(len(x), int(x.sum(dtype=np.uint64).view(np.int64)), int(scramble(x).sum(dtype=np.uint64).view(np.int64)),
-                         cell_counts(x), signatures(x, percent)) for x in shingle_sets(list(some["text"]), width)]
+                         sketch(x), signatures(x, percent)) for x in shingle_sets(list(some["text"]), width)]
                 out = pd.DataFrame(rows, columns=["n", "digest", "digest2", "cells", "signatures"])
                 yield out.assign(doc_id=some["doc_id"].to_numpy())[["doc_id", *out.columns]]
 
@@ -111,21 +115,21 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def may_link(cells: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether the sets in rows ``a`` and ``b`` can link, by their sizes and cell counts."""
+    """Whether the sets in rows ``a`` and ``b`` can link, by their sizes and sketches."""
     total = sizes[a] + sizes[b]
     apart = np.empty(len(a), np.int64)
     for i in range(0, len(a), 1 << 14):
         x, y = cells[a[i:i + (1 << 14)]], cells[b[i:i + (1 << 14)]]
-        apart[i:i + (1 << 14)] = (np.maximum(x, y) - np.minimum(x, y)).sum(axis=1, dtype=np.int64)
+        apart[i:i + (1 << 14)] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
     return np.maximum(apart, np.abs(sizes[a] - sizes[b])) <= most_apart(total, percent)
 
 
 def _cells(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, CELLS)
+    return np.frombuffer(b"".join(column), np.uint64).reshape(-1, CELLS // 64)
 
 
 def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that can link by size and cell counts."""
+    """Those of ``pairs`` (a, b) that can link by size and sketch."""
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             here, n = _cells(pd.concat([batch["cells_a"], batch["cells_b"]])), len(batch)
@@ -153,7 +157,7 @@ def linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
 
 
 def pairs_across(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one signature and different components that can link by size and cell counts.
+    """Pairs (a, b) of one signature and different components that can link by size and sketch.
 
     ``members`` has signature, id, component, n and cells. Sets outside a
     signature's largest component are held against all others, in slices of
