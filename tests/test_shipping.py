@@ -6,9 +6,10 @@ import os
 import subprocess
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
-from bursar.plans.tree import budget
+from bursar.plans.tree import additions, budget, log
 
 
 def load_elsewhere(function, tmp_path) -> None:
@@ -17,5 +18,6 @@ def load_elsewhere(function, tmp_path) -> None:
     subprocess.run([sys.executable, "-c", code], input=cloudpickle.dumps(function), cwd=tmp_path, env=env, check=True)
 
 
-def test_functions_load_without_the_package(tmp_path):
-    load_elsewhere(budget._settle_tree, tmp_path)
+@pytest.mark.parametrize("function", [budget._settle_part, additions._add_in_order, log._carry_out_part])
+def test_functions_load_without_the_package(function, tmp_path):
+    load_elsewhere(function, tmp_path)
