@@ -21,12 +21,14 @@ votes and features, a number fixed by their possible values.
 from __future__ import annotations
 
 import math
+import operator
 from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from bursar.llm.running import bound, combined_before
 from bursar.llm.tables import documents
 from bursar.operators.lineage import stage_table
 
@@ -70,16 +72,35 @@ def pattern_spans(text: Column, kind: str, pattern: str, needed: str) -> Column:
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("found"))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["found"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
+    def placed(pairs: Column) -> Column:
+        ends = combined_before(F.transform(pairs, lambda x: (F.length(x["gap"]) + F.length(x["found"])).cast("long")), operator.add)
+        return F.transform(F.arrays_zip(pairs.alias("pair"), ends.alias("at")), lambda x: span(x["pair"], x["at"]))
+
+    def span(pair: Column, at: Column) -> Column:
+        start = (at + F.length(pair["gap"])).cast("int")
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(pair["found"])).alias("end"),
                         pair["found"].alias("found"), F.right(pair["gap"], F.lit(40)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast(f"array<{_SPAN}>")
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(needed), found).otherwise(none)
+    return F.when(text.rlike(needed), bound(pairs, placed)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of ``others``.
+
+    All are sorted together, others by their start and spans by their end. A
+    span is free if no other before it in this order ends after its start.
+    """
+    events = F.array_sort(F.concat(
+        F.transform(spans, lambda x: F.struct(x["end"].alias("at"), F.lit(False).alias("other"), x.alias("span"))),
+        F.transform(others, lambda x: F.struct(x["start"].alias("at"), F.lit(True).alias("other"), x.alias("span")))))
+
+    def free(events: Column) -> Column:
+        ends = F.transform(events, lambda x: F.when(x["other"], x["span"]["end"]).otherwise(0).cast("long"))
+        reached = F.arrays_zip(events.alias("event"), combined_before(ends, F.greatest).alias("end"))
+        return F.transform(F.filter(reached, lambda x: ~x["event"]["other"] & (x["end"] <= x["event"]["span"]["start"])),
+                           lambda x: x["event"]["span"])
+
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), bound(events, free)).otherwise(spans)
 
 
 def _digits(span: Column) -> Column:
@@ -115,7 +136,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): arrays ``certain`` and ``loose`` of candidates with their votes."""
     text = F.coalesce(F.col("text"), F.lit(""))
     loose = F.concat(*[pattern_spans(text, k, LOOSE_PATTERNS[k], LOOSE_NEEDED[k]) for k in LOOSE_PATTERNS])
-    apart = F.filter("loose", lambda x: ~F.exists("certain", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    apart = apart_from(F.col("loose"), F.col("certain"))
     return (docs.select("doc_id", base_spans(text).alias("certain"), loose.alias("loose"))
             .select("doc_id", F.transform("certain", lambda x: with_votes(x, True)).alias("certain"),
                     F.transform(apart, lambda x: with_votes(x, False)).alias("loose")))
