@@ -56,3 +56,16 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name:
     offsets = sizes.select(*group, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     out = numbered.join(offsets, list(group) + ["_part"])
     return out.withColumn(name, F.col("_off") + F.col("_local")).drop("_part", "_local", "_off")
+
+
+def total_before(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each one in ``order`` (which must be total)."""
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    offsets = totals.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    own = F.coalesce(F.sum(value).over(local), F.lit(0))
+    return (ranged.withColumn("_own", own).join(offsets, "_part")
+            .withColumn(name, F.col("_off") + F.col("_own")).drop("_part", "_own", "_off"))
