@@ -61,7 +61,8 @@ def positions_as_known(valid: DataFrame, views: DataFrame) -> DataFrame:
 
     day = [*_DAY, "version"]
     so_far = Window.partitionBy(*day).orderBy("trade_id").rowsBetween(Window.unboundedPreceding, 0)
-    from_here = Window.partitionBy(*day).orderBy("trade_id").rowsBetween(0, Window.unboundedFollowing)
+    # backwards, as Spark goes through a frame with an unbounded end anew for every row
+    from_here = Window.partitionBy(*day).orderBy(F.desc("trade_id")).rowsBetween(Window.unboundedPreceding, 0)
     trades = stage_table(trades.withColumn("after", F.sum("signed_qty").over(so_far))
                          .withColumn("lowest", F.min("after").over(from_here))
                          .withColumn("highest", F.max("after").over(from_here)))
@@ -70,7 +71,7 @@ def positions_as_known(valid: DataFrame, views: DataFrame) -> DataFrame:
         F.sum((F.col("signed_qty") * F.col("price")).cast("decimal(38,4)")).alias("paid"))
 
     earlier = Window.partitionBy(*_VIEW).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*_VIEW).orderBy("trade_date").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*_VIEW).orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     path = (seen.join(days, day).withColumn("base", F.coalesce(F.sum("moved").over(earlier), F.lit(0)))
             .withColumn("later_low", F.min(F.col("base") + F.col("day_low")).over(later))
             .withColumn("later_high", F.max(F.col("base") + F.col("day_high")).over(later)))
