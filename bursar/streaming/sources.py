@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import os
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bursar.sources.schemas import SCHEMAS
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, table: str, path: str) -> str:
     """A path a file stream source can watch.
 
     File sources watch folders. A path naming one file becomes a glob that
     matches exactly that file, so a single delivery can drive the stream too.
+    Spark lists the path, so it may be on any storage that Spark reads.
     """
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return os.path.join(folder, f"[{name[0]}]{name[1:]}")
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    if len(files) == 1 and unquote(urlsplit(files[0]).path).endswith(urlsplit(path).path):
+        folder, _, name = path.rpartition("/")
+        return f"{folder}/[{name[0]}]{name[1:]}" if folder else f"[{name[0]}]{name[1:]}"
     return path
 
 
@@ -27,4 +29,4 @@ def read_stream(spark: SparkSession, table: str, path: str,
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, table, path))

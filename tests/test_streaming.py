@@ -76,3 +76,15 @@ def test_daily_counts_with_lateness_bound(spark, small_dir, tmp_path):
     ledger_counts.run_daily_counts(spark, os.path.join(small_dir, "ledger_entries.parquet"), out, ck,
                                    max_lateness="3650 days")
     assert_matches(ledger_counts.read_daily_counts(spark, out), ledger_counts.DAILY_COUNTS_SQL, small_dir)
+
+
+def test_single_files_and_folders_can_be_watched(spark, small_dir, tmp_path):
+    from bursar.streaming.sources import stream_path
+    one = f"{small_dir}/trades.parquet"
+    assert stream_path(spark, "trades", one) == f"{small_dir}/[t]rades.parquet"
+    assert stream_path(spark, "trades", f"file://{one}") == f"file://{small_dir}/[t]rades.parquet"
+    folder = str(tmp_path / "trades")
+    spark.read.parquet(one).coalesce(1).write.parquet(folder)
+    assert stream_path(spark, "trades", folder) == folder
+    (tmp_path / "nothing yet").mkdir()
+    assert stream_path(spark, "trades", str(tmp_path / "nothing yet")) == str(tmp_path / "nothing yet")
