@@ -13,7 +13,7 @@ need one pass over the texts, without a shuffle.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 400
 # About so many documents of each language are read to learn its profile.
 PROFILE_DOCUMENTS = 4000
+# Texts in a known language score above 0.4, however short or noisy; those in another script score 0.
+LEAST_SCORE = 0.2
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -80,15 +82,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE,
     return {lang: grams for lang, grams in profiles.items() if grams}
 
 
-def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> DataFrame:
-    """Predict the language of every text: ``doc_id``, ``lang_pred`` and ``score``.
-
-    ``score`` is 1 minus the document's distance as a share of the largest
-    possible one. Texts that are null or hold no letter are ``und`` with score
-    0, as is everything if there are no profiles. Equal distances go to the
-    alphabetically first language. Rows are judged one by one, so repeated
-    ids give repeated rows; other columns are ignored.
-    """
+def judge_by(profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> Callable[[str | None], tuple[str, float]]:
+    """A function that gives a text's language and score by ``profiles``; ``identify`` tells what they are."""
     langs = sorted(profiles)
     known = np.unique(np.array([g for lang in langs for g in profiles[lang]], np.int64))
     ranks = np.full((len(langs), len(known) + 1), -1, np.int64)  # the last column stands for unknown n-grams
@@ -106,6 +101,20 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
         best = int(apart.argmin())
         return langs[best], float(1 - apart[best] / (size * len(grams)))
 
+    return judge
+
+
+def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> DataFrame:
+    """Predict the language of every text: ``doc_id``, ``lang_pred`` and ``score``.
+
+    ``score`` is 1 minus the document's distance as a share of the largest
+    possible one. Texts that are null or hold no letter are ``und`` with score
+    0, as is everything if there are no profiles. Equal distances go to the
+    alphabetically first language. Rows are judged one by one, so repeated
+    ids give repeated rows; other columns are ignored.
+    """
+    judge = judge_by(profiles, size)
+
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [judge(text) for text in batch["text"]]
@@ -130,14 +139,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents whose language can be told; those without any letter go. All columns stay.
+    """The documents in one of the languages that the labelled documents have. All columns stay.
 
-    Without any labelled document there are no profiles, and every text with a
-    letter stays. So does one that shares its id with a text without letters.
+    A text goes if it has no letter, or if its score for the most similar
+    language is below ``LEAST_SCORE``, as it is for another script or for
+    random letters. Without any labelled document there are no profiles, and
+    every text with a letter stays. Each row is judged by its own text where
+    it lies, so texts aren't shuffled, and null or repeated ids don't matter.
     """
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     profiles = learn_profiles(docs)
     if not profiles:
-        return docs.where(letters)
-    gone = identify(docs, profiles).where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("__gone")) & ~letters, "left_anti")
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    judge = judge_by(profiles)
+
+    def scores(texts: pd.Series) -> pd.Series:
+        return pd.Series([judge(text)[1] for text in texts], dtype="float64")
+
+    return docs.where(F.pandas_udf(scores, "double")("text") >= LEAST_SCORE)
