@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 
 from bursar.session import checkpoint_root
 
+# Spark's setting for deleting a query's shuffle files as soon as the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and return the re-read frame."""
@@ -28,8 +31,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def stage_table(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in a new folder below the checkpoint folder and read it back."""
+    """Write ``df`` as a Parquet table in a new folder below the checkpoint folder and read it back.
+
+    Once the table is written, nothing reads the shuffle files behind it any
+    more. Spark deletes them at once instead of when the driver next collects
+    garbage, so a chain of steps needs the disk space of its largest one.
+    """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/bursar-stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
