@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bursar.operators.dependencies import dependencies
 from bursar.operators.relational import group_max_rows
 from bursar.sources.tables import read_table
 
@@ -163,6 +164,11 @@ def library_free_sections_as_written(spark: SparkSession, data_dir: str) -> Data
 
 # --- reference SQL (DuckDB dialect) -------------------------------------------------
 
+def library_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the flat book catalogue determine others, and so how to split it into tables."""
+    return dependencies(read_table(spark, data_dir, "books"), "book_id")
+
+
 TITLES_UNDER_SQL = """
 SELECT DISTINCT title FROM books WHERE title IS NOT NULL AND cost < 100000 ORDER BY title
 """
