@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursar.llm.tables import documents
+from bursar.llm.tables import documents, split_by_ids
 from bursar.operators.lineage import stage_table
 
 PRIME = (1 << 31) - 1
@@ -128,14 +128,16 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     Rows are told apart by id and text, as ids can be null or shared by
     different texts. Of rows that repeat both, the one with the most code
-    points stays.
+    points stays. Only documents that may have a copy to drop are shuffled.
     """
     copies = find_copies(docs).where("group_size > 1").groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     listed = stage_table(copies.where("NOT kept OR n > 1").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__text"), "kept"))
+    single, unsure = split_by_ids(docs, listed.select("__id"))
     text = F.coalesce("text", F.lit(""))
-    own = docs.withColumn("__digest", F.sha2(F.translate(text, SPACE.decode(), ""), 256))
+    own = unsure.withColumn("__digest", F.sha2(F.translate(text, SPACE.decode(), ""), 256))
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__text"))
     left = own.join(listed.select("__id", "__text"), same, "left_anti").select(*docs.columns)
+    left = single.unionByName(left)
     repeated = listed.where("kept").select("__id", "__text")
     if repeated.isEmpty():
         return left
