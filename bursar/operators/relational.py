@@ -13,6 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sorting so many rows takes some tens of megabytes.
+ROWS_PER_TASK = 1 << 18
+
+
+def in_even_parts(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many partitions as about ``rows`` rows need, at ``ROWS_PER_TASK`` each.
+
+    Left to itself, Spark joins small partitions until there is one for each core, so that tasks grow with the table.
+    """
+    return df.repartition(max(1 + rows // ROWS_PER_TASK, df.sparkSession.sparkContext.defaultParallelism), *keys)
+
 
 def latest_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
                      values: Sequence[str], prefix: str = "") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bursar.functions.columns import norm_code, on_dates
-from bursar.operators.relational import consecutive_runs, latest_per_group
+from bursar.operators.relational import consecutive_runs, in_even_parts, latest_per_group
 from bursar.sources.tables import read_table
 
 DEFAULT_START = dt.date(2012, 4, 20)
@@ -144,24 +144,24 @@ def running_totals(entries: DataFrame) -> DataFrame:
     one task per active day instead of one task.
     """
     key = ["client_id", "currency", "day"]
+    rows = entries.count()
     e = (entries.where(F.col("client_id").isNotNull())
          .select("tran_id", "client_id", "tran_time", F.to_date("tran_time").alias("day"),
                  norm_code("currency").alias("currency"), "amount",
-                 F.coalesce(F.col("amount"), F.lit(0)).alias("_amt"))
-         .repartition("client_id", "day")
-         .dropDuplicates(["client_id", "day", "tran_id"]))
+                 F.coalesce(F.col("amount"), F.lit(0)).alias("_amt")))
+    e = in_even_parts(e, rows, "client_id", "day").dropDuplicates(["client_id", "day", "tran_id"])
     in_day = Window.partitionBy(*key).orderBy("tran_time", "tran_id").rowsBetween(Window.unboundedPreceding, 0)
-    e = e.withColumn("_in", F.sum("_amt").over(in_day))
-    days = e.groupBy(*key).agg(F.sum("_amt").alias("_day"))
+    days = in_even_parts(e.groupBy(*key).agg(F.sum("_amt").alias("_day")), rows, "client_id")
     earlier = (Window.partitionBy("client_id", "currency").orderBy("day")
                .rowsBetween(Window.unboundedPreceding, -1))
     days = days.withColumn("_base", F.coalesce(F.sum("_day").over(earlier), F.lit(0)))
-    d = days.select(*[F.col(c).alias(f"_d_{c}") for c in key], "_base")
-    # NULL currency is its own group, so the join back must treat NULLs as equal
-    cond = [e[c].eqNullSafe(d[f"_d_{c}"]) for c in key]
-    out = e.join(d, cond)
+    # one row per client and day, so that the join finds the entries where they are
+    days = days.groupBy("client_id", "day").agg(F.collect_list(F.struct("currency", "_base")).alias("_bases"))
+    # NULL currency is its own group
+    base = F.filter("_bases", lambda x: x["currency"].eqNullSafe(F.col("currency")))[0]["_base"]
+    out = e.withColumn("_in", F.sum("_amt").over(in_day)).join(in_even_parts(days, rows, "client_id", "day"), ["client_id", "day"])
     return out.select("client_id", "currency", "tran_id", "tran_time", "amount",
-                      (F.col("_base") + F.col("_in")).cast("decimal(28,1)").alias("running_total"))
+                      (base + F.col("_in")).cast("decimal(28,1)").alias("running_total"))
 
 
 # --- jobs over a data folder --------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from bursar.operators import relational
 from bursar.plans import ledger
 from bursar.plans import positions as P
 from bursar.sources.tables import read_table
@@ -28,3 +29,10 @@ def test_ledger_independent_of_input_layout(spark, odd_dir):
     shuffled = entries.repartition(5, F.rand(3))
     assert _rows(ledger.running_totals(entries)) == _rows(ledger.running_totals(shuffled))
     assert _rows(ledger.busy_streaks(entries, 20)) == _rows(ledger.busy_streaks(shuffled, 20))
+
+
+def test_ledger_tasks_do_not_grow_with_the_table(spark, odd_dir, monkeypatch):
+    entries = read_table(spark, odd_dir, "ledger_entries")
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", entries.count() // 20)
+    for job in (ledger.running_totals,):
+        assert job(entries).rdd.getNumPartitions() >= 20
