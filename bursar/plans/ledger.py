@@ -114,9 +114,11 @@ def monthly_turnover(entries: DataFrame) -> DataFrame:
     e = (entries.where(F.col("client_id").isNotNull())
          .select("tran_id", "client_id", "amount",
                  F.trunc(F.to_date("tran_time"), "month").alias("month"),
-                 norm_code("currency").alias("currency"))
-         .dropDuplicates(["tran_id"]))
-    return (e.groupBy("client_id", "month", "currency")
+                 norm_code("currency").alias("currency")))
+    rows = entries.count()
+    e = in_even_parts(e, rows, "tran_id").dropDuplicates(["tran_id"])
+    # hardly any client has many entries a month, so adding up before the shuffle would save little
+    return (in_even_parts(e, rows, "client_id", "month").groupBy("client_id", "month", "currency")
             .agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("total")))
 
 

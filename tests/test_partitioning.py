@@ -34,5 +34,5 @@ def test_ledger_independent_of_input_layout(spark, odd_dir):
 def test_ledger_tasks_do_not_grow_with_the_table(spark, odd_dir, monkeypatch):
     entries = read_table(spark, odd_dir, "ledger_entries")
     monkeypatch.setattr(relational, "ROWS_PER_TASK", entries.count() // 20)
-    for job in (ledger.running_totals,):
+    for job in (ledger.monthly_turnover, ledger.running_totals):
         assert job(entries).rdd.getNumPartitions() >= 20
