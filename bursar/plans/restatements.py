@@ -10,6 +10,8 @@ for days that may have left lots open.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from bursar.sources.tables import read_table
 _DAY = ["stock_id", "trade_date"]
 _VIEW = ["stock_id", "as_of", "known"]
 _ALL = (1 << 63) - 1  # every trade has arrived before this id
+_FAR = 1 << 62  # beyond any position
+_HELD = ["day", "version", "base", "later_low", "later_high"]
+PATH = "stock_id long, as_of int, known long, quantity long, paid decimal(38,4), day int, version long, base long, later_low long, later_high long"
 
 
 def month_closings(valid: DataFrame, start, stop) -> DataFrame:
@@ -46,16 +51,45 @@ def late_trades(valid: DataFrame, closings: DataFrame) -> DataFrame:
             .groupBy("stock_id", "as_of", "closed_by").agg(F.count("*").alias("late_trades")))
 
 
+def put_together(views: pd.DataFrame, days: pd.DataFrame) -> pd.DataFrame:
+    """One stock's ``views`` from the sums of its ``days``, as rows of ``PATH``. Days are numbers here.
+
+    Each view has a row with its totals, and one for every day that may have left lots open by then.
+    """
+    days = days.sort_values("day", kind="stable")
+    day, version, last, moved, low, high, paid = (days[x].to_numpy() for x in ("day", "version", "last_id", "moved", "day_low", "day_high", "paid"))
+    complete = version == _ALL
+    totals, held = [], []
+    for as_of, known in zip(views["as_of"].tolist(), views["known"].tolist(), strict=True):
+        # the day's version: the view's own if trades were still to come, else the one with all trades
+        at = np.flatnonzero((day <= as_of) & np.where(complete, last < known, version == known))
+        if not len(at):
+            continue
+        after = np.cumsum(moved[at])
+        base = after - moved[at]
+        lows, highs = base + low[at], base + high[at]
+        later_low = np.append(np.minimum.accumulate(lows[:0:-1])[::-1], _FAR)
+        later_high = np.append(np.maximum.accumulate(highs[:0:-1])[::-1], -_FAR)
+        holds = np.flatnonzero((np.minimum(after, later_low) > np.maximum(np.minimum(base, lows), 0))
+                               | (np.maximum(after, later_high) < np.minimum(np.maximum(base, highs), 0)))
+        totals.append((as_of, known, int(after[-1]), sum(paid[at])))
+        held.append(np.stack([np.full(len(holds), as_of), np.full(len(holds), known), day[at][holds], version[at][holds],
+                              base[holds], later_low[holds], later_high[holds]], axis=1))
+    found = [pd.DataFrame(totals, columns=["as_of", "known", "quantity", "paid"]).astype({"quantity": "Int64"}),
+             pd.DataFrame(np.concatenate([np.empty((0, 7), np.int64), *held]), columns=["as_of", "known", *_HELD]).astype(dict.fromkeys(_HELD, "Int64"))]
+    return pd.concat(found).assign(stock_id=views["stock_id"].iloc[0] if len(views) else 0)[[x.split()[0] for x in PATH.split(", ")]]
+
+
 def positions_as_known(valid: DataFrame, views: DataFrame) -> DataFrame:
     """The LIFO position of each of ``views`` (stock_id, as_of, known): trades up to ``as_of`` with ids below ``known``.
 
     Adds ``quantity`` and ``realized``. Views without any trade have no row.
     """
+    views = stage_table(views)
     arrived = valid.groupBy(*_DAY).agg(F.max("trade_id").alias("last_id"))
-    # the day's version: the view's own if trades were still to come, else the one with all trades
-    version = F.when(F.col("last_id") < F.col("known"), F.lit(_ALL)).otherwise(F.col("known")).alias("version")
-    seen = stage_table(views.join(arrived, "stock_id").where("trade_date <= as_of").select(*_VIEW, "trade_date", version))
-    partial = seen.where(F.col("version") < _ALL).select(*_DAY, "version").distinct()
+    # days that weren't complete yet, by the view that shows them so
+    partial = stage_table(views.where(F.col("known") < _ALL).join(arrived, "stock_id").where("trade_date <= as_of AND last_id >= known")
+                          .select(*_DAY, F.col("known").alias("version")).distinct())
     trades = (valid.withColumn("version", F.lit(_ALL))
               .unionByName(valid.join(partial, _DAY).where("trade_id < version")))
 
@@ -67,26 +101,22 @@ def positions_as_known(valid: DataFrame, views: DataFrame) -> DataFrame:
                          .withColumn("lowest", F.min("after").over(from_here))
                          .withColumn("highest", F.max("after").over(from_here)))
     days = trades.groupBy(*day).agg(
-        F.sum("signed_qty").alias("moved"), F.min("after").alias("day_low"), F.max("after").alias("day_high"),
+        F.max("trade_id").alias("last_id"), F.sum("signed_qty").alias("moved"), F.min("after").alias("day_low"), F.max("after").alias("day_high"),
         F.sum((F.col("signed_qty") * F.col("price")).cast("decimal(38,4)")).alias("paid"))
 
-    earlier = Window.partitionBy(*_VIEW).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*_VIEW).orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
-    path = (seen.join(days, day).withColumn("base", F.coalesce(F.sum("moved").over(earlier), F.lit(0)))
-            .withColumn("later_low", F.min(F.col("base") + F.col("day_low")).over(later))
-            .withColumn("later_high", F.max(F.col("base") + F.col("day_high")).over(later)))
-    path = stage_table(path)
+    # a view has as many rows as days went before it, so it is put together where its stock's days are
+    asked = views.withColumn("as_of", F.unix_date("as_of")).groupBy("stock_id")
+    path = asked.cogroup(days.withColumn("day", F.unix_date("trade_date")).drop("trade_date").groupBy("stock_id")).applyInPandas(put_together, PATH)
+    path = stage_table(path.withColumn("as_of", F.date_from_unix_date("as_of")).withColumn("trade_date", F.date_from_unix_date("day")).drop("day"))
 
     # a lot fills the levels between the positions before and after its trade, until the position leaves them again
-    may_hold = ("least(base + moved, later_low) > greatest(least(base, base + day_low), 0)"
-                " or greatest(base + moved, later_high) < least(greatest(base, base + day_high), 0)")
     before = F.col("base") + F.col("after") - F.col("signed_qty")
     bought = F.greatest(F.lit(0), F.least(F.col("base") + F.col("lowest"), "later_low") - F.greatest(before, F.lit(0)))
     sold = F.least(F.lit(0), F.greatest(F.col("base") + F.col("highest"), "later_high") - F.least(before, F.lit(0)))
     left_open = F.when(F.col("signed_qty") > 0, bought).otherwise(sold)
-    costs = (path.where(may_hold).select(*_VIEW, "trade_date", "version", "base", "later_low", "later_high").join(trades, day)
+    costs = (path.where("trade_date IS NOT NULL").select(*_VIEW, "trade_date", "version", "base", "later_low", "later_high").join(trades, day)
              .groupBy(*_VIEW).agg(F.sum((left_open * F.col("price")).cast("decimal(38,4)")).alias("cost")))
-    totals = path.groupBy(*_VIEW).agg(F.sum("moved").alias("quantity"), F.sum("paid").alias("paid"))
+    totals = path.where("trade_date IS NULL").select(*_VIEW, "quantity", "paid")
     realized = (F.coalesce("cost", F.lit(0).cast("decimal(38,4)")) - F.col("paid")).cast("decimal(38,4)")
     return totals.join(costs, _VIEW, "left").select(*_VIEW, "quantity", realized.alias("realized"))
 

@@ -8,10 +8,12 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from bursar.plans.positions import position_report
-from bursar.plans.restatements import position_restatements, restatements
+from bursar.plans.restatements import _ALL as EVERYTHING
+from bursar.plans.restatements import position_restatements, put_together, restatements
 from bursar.sources.tables import read_table
 
 
@@ -80,3 +82,14 @@ def test_corrected_positions_equal_the_report(spark, small_dir):
         if r["as_of"] == as_of:
             assert r["quantity"] == report[r["stock_id"]]["quantity"]
             assert float(r["realized"]) == pytest.approx(report[r["stock_id"]]["realized"])
+
+
+def test_a_view_has_rows_only_for_days_that_hold_lots():
+    """A view of many days that were all closed again is one row."""
+    n = 1000
+    days = pd.DataFrame({"day": range(n), "version": EVERYTHING, "last_id": range(n), "moved": 0, "day_low": 0, "day_high": 5, "paid": Decimal(1)})
+    days.loc[n - 1, ["moved", "day_high"]] = 3
+    views = pd.DataFrame({"stock_id": [7, 7], "as_of": [n - 2, n], "known": [EVERYTHING] * 2})
+    found = put_together(views, days)
+    assert found["quantity"].dropna().tolist() == [0, 3] and found["paid"].dropna().tolist() == [n - 1, n]
+    assert found["day"].dropna().tolist() == [n - 1]
