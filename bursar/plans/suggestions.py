@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bursar.operators.keys import assign_keys
 from bursar.operators.lineage import stage_table
+from bursar.operators.relational import in_even_parts
 from bursar.sources.tables import read_table
 
 SUGGESTIONS = 5
@@ -70,11 +71,14 @@ def also_borrowed(loans: DataFrame, k: int = SUGGESTIONS, block: int = BLOCK, li
     high = shelves.select("subscriber_id", F.col("block").alias("high"), F.col("books").alias("others"))
     both = (low.join(high, "subscriber_id").where("low < high OR (low = high AND size(own) > 1)")
             .select("low", "high", F.pmod(F.xxhash64("subscriber_id"), F.lit(parts)).alias("part"), "own", "others"))
-    shared = shared_readers(both, block).groupBy("a", "b").agg(F.sum("readers").alias("readers"))
+    counted = stage_table(shared_readers(both, block))
+    pairs = counted.count()
+    shared = in_even_parts(counted, pairs, "a", "b").groupBy("a", "b").agg(F.sum("readers").alias("readers"))
 
     ways = F.array(F.struct(F.col("a").alias("of"), F.col("b").alias("other")), F.struct(F.col("b").alias("of"), F.col("a").alias("other")))
     best = Window.partitionBy("of").orderBy(F.desc("readers"), "other")
-    ranked = shared.select(F.explode(ways).alias("way"), "readers").select("way.*", "readers").withColumn("rank", F.row_number().over(best))
+    near = in_even_parts(shared.select(F.explode(ways).alias("way"), "readers").select("way.*", "readers"), 2 * pairs, "of")
+    ranked = near.withColumn("rank", F.row_number().over(best))
     return (ranked.where(F.col("rank") <= k)
             .join(books.select(F.col("number").alias("of"), "book_id"), "of")
             .join(books.select(F.col("number").alias("other"), F.col("book_id").alias("other_book_id")), "other")

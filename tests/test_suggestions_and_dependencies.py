@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from bursar.operators import relational
 from bursar.operators.dependencies import dependencies
 from bursar.plans import library, suggestions
 from bursar.sources.tables import read_table
@@ -70,3 +71,12 @@ def test_dependencies_of_random_tables(spark, part_rows):
 def test_dependencies_of_an_empty_table(spark):
     table = spark.createDataFrame([], "id long, name string")
     assert {tuple(r) for r in dependencies(table, "id").collect()} == {("", "id", True), ("", "name", True)}
+
+
+def test_suggestion_tasks_do_not_grow_with_the_number_of_pairs(spark, monkeypatch):
+    """All 4,950 pairs of a reader's 100 books are ranked in small parts."""
+    sizes = []
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 250)
+    monkeypatch.setattr(suggestions, "in_even_parts", lambda df, rows, *keys: sizes.append(rows) or relational.in_even_parts(df, rows, *keys))
+    found = suggestions.also_borrowed(spark.range(100).selectExpr("1L subscriber_id", "id book_id"))
+    assert found.count() == 500 and sizes == [4950, 9900]
