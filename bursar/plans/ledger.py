@@ -4,8 +4,9 @@
 copy of its ``tran_id``, so counts and sums drop copies first (a hash
 aggregate on the id, no skew since ids are unique), while "latest" look-ups
 need no de-duplication at all: a copy never changes a maximum. One client
-holds about a tenth of all rows; every per-client step is an aggregate with
-map-side pre-aggregation, so that client never concentrates in one task.
+holds about a tenth of all rows; per-client steps are aggregates with map-side
+pre-aggregation or are dealt by client and day or month, so that client never
+concentrates in one task.
 """
 
 from __future__ import annotations
@@ -117,7 +118,7 @@ def monthly_turnover(entries: DataFrame) -> DataFrame:
                  norm_code("currency").alias("currency")))
     rows = entries.count()
     e = in_even_parts(e, rows, "tran_id").dropDuplicates(["tran_id"])
-    # hardly any client has many entries a month, so adding up before the shuffle would save little
+    # entries of one client and month meet in one task, which keeps only their sums
     return (in_even_parts(e, rows, "client_id", "month").groupBy("client_id", "month", "currency")
             .agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("total")))
 
