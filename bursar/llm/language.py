@@ -68,7 +68,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE,
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            # counting takes many times a text's size in memory, so few are counted at once
+            for (lang, _), texts in batch.groupby(["lang", np.arange(len(batch)) // 1000])["text"]:
                 grams, counts = count_grams(" ".join(texts))
                 yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 

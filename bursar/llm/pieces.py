@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ from bursar.llm.tables import documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"
-# Texts of about so many characters are encoded together.
-BLOCK_CHARS = 16_000_000
+# Texts of about so many characters are encoded together; a task's memory grows with it.
+BLOCK_CHARS = 4_000_000
+IDS = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "n_ids": pa.int64(), "restored": pa.bool_()})
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.inf
 
@@ -194,7 +196,7 @@ def encode_texts(texts: list[str | None], pieces: Vocabulary) -> list[np.ndarray
     cut = re.compile(pieces.words, re.DOTALL)
     index: dict[str, int] = defaultdict(count().__next__)
     number = index.__getitem__
-    at = [np.fromiter(map(number, cut.findall(BLANK + text.replace(" ", BLANK))), np.int64) if text else None for text in texts]
+    at = [np.fromiter(map(number, cut.findall(BLANK + text.replace(" ", BLANK))), np.int32) if text else None for text in texts]
     if not index:
         return [np.empty(0, np.int32) for _ in texts]
     flat, sizes = encode_words(list(index), pieces)
@@ -215,6 +217,18 @@ def decode_ids(ids: np.ndarray, outputs: list[bytes]) -> str:
     return b"".join([outputs[i] for i in ids.tolist()]).decode("utf-8", "replace").replace(BLANK, " ")[1:]
 
 
+def encode_batch(batch: pa.RecordBatch, pieces: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Rows of ``IDS`` for a batch of ``doc_id`` and ``text``, of which only a block is held as Python strings at a time."""
+    chars = np.cumsum(pc.utf8_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+    starts = np.unique(chars // BLOCK_CHARS, return_index=True)[1].tolist()
+    for start, end in zip(starts, [*starts[1:], len(batch)]):
+        some = batch.slice(start, end - start)
+        texts = some["text"].to_pylist()
+        ids = encode_texts(texts, pieces)
+        same = [decode_ids(x, pieces.outputs) == (text or "") for x, text in zip(ids, texts, strict=True)]
+        yield pa.record_batch([some["doc_id"], pa.array(ids, IDS.field("ids").type), pa.array([len(x) for x in ids]), pa.array(same)], schema=IDS)
+
+
 def tokenise(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text) and decode it again.
 
@@ -224,15 +238,11 @@ def tokenise(docs: DataFrame, model_path: str) -> DataFrame:
     """
     pieces = load_vocabulary(model_path)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
-            for _, some in batch.groupby(part):
-                ids = encode_texts(list(some["text"]), pieces)
-                same = [decode_ids(x, pieces.outputs) == (text or "") for x, text in zip(ids, some["text"], strict=True)]
-                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "ids": ids, "n_ids": [len(x) for x in ids], "restored": same})
+            yield from encode_batch(batch, pieces)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids array<int>, n_ids long, restored boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, n_ids long, restored boolean")
 
 
 def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import re
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -127,6 +128,16 @@ def test_pieces_equal_the_models_own(corpus, nothing):
     assert pieces.tokenise(nothing, path).isEmpty()
 
 
+def test_pieces_of_long_batches_come_in_blocks():
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    texts = [None, "", *["one more word " * 100_000] * 6, "end"]
+    blocks = list(pieces.encode_batch(pa.record_batch({"doc_id": range(9), "text": texts}), vocabulary))
+    assert max(sum(len(texts[i] or "") for i in b["doc_id"].to_pylist()) for b in blocks) < 6_000_000
+    assert [i for b in blocks for i in b["doc_id"].to_pylist()] == list(range(9))
+    assert all(all(b["restored"].to_pylist()) for b in blocks)
+    assert not list(pieces.encode_batch(pa.record_batch({"doc_id": pa.array([], "int64"), "text": pa.array([], "string")}), vocabulary))
+
+
 def plain_targets(sizes, weights=(3, 1, 2)):
     """Share by weight; cap at twice the size and share the rest again, until no source is above its cap."""
     target, open_, left = {}, list(range(len(sizes))), 1.5 * sum(sizes)
