@@ -24,7 +24,7 @@ from bursar.operators.components import connected_components
 from bursar.operators.keys import assign_keys
 from bursar.operators.lineage import stage_table
 from bursar.plans.tree.additions import add_below
-from bursar.plans.tree.budget import Budget, budget_rows, ways_to_limits, with_amounts
+from bursar.plans.tree.budget import Budget, budget_rows, by_part, ways_to_limits, with_amounts
 from bursar.plans.tree.changes import ACT_COLS, LINK_COLS, TreeChange, next_key, save_snapshot
 from bursar.plans.tree.forest import ancestors, descendants, parent_ids
 from bursar.plans.tree.profile import AMOUNT
@@ -162,10 +162,10 @@ class Part(Budget):
         return out + [{"what": "link", "m_id": i, "usr_id": user} for i, user in left]
 
 
-def _carry_out_part(rows: pa.Table, entries: pa.Table) -> pa.Table:
-    part = Part(rows.to_pylist())
-    done = [{"what": "entry", "seq": e["seq"], "status": part.carry_out(e)} for e in sorted(entries.to_pylist(), key=lambda e: e["seq"])]
-    return pa.Table.from_pylist(done + part.report(), REPORT)
+def _carry_out_part(rows: list[dict], entries: list[dict]) -> list[dict]:
+    part = Part(rows)
+    done = [{"what": "entry", "seq": e["seq"], "status": part.carry_out(e)} for e in sorted(entries, key=lambda e: e["seq"])]
+    return done + part.report()
 
 
 def _parts(acts: DataFrame, members: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -237,7 +237,7 @@ def apply_log(acts: DataFrame, members: DataFrame, holders: DataFrame, log: Data
     entries = stage_table(entries.withColumn("status", F.coalesce("status", several)).drop("mer_n", "parent_n"))
 
     rows, asked, single_links = _parts(acts, members, entries.where("status IS NULL").drop("status"))
-    report = stage_table(rows.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_carry_out_part, REPORT_TYPES))
+    report = by_part(rows, asked, _carry_out_part, REPORT, REPORT_TYPES)
     outcomes = entries.where("status IS NOT NULL").select("seq", "status").unionByName(report.where("what = 'entry'").select("seq", "status"))
 
     new = _new_ids(acts, report.where("what = 'new'"))

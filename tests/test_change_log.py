@@ -10,6 +10,7 @@ import pytest
 
 from bursar.plans.tree import jobs
 from bursar.plans.tree.additions import import_additions
+from bursar.plans.tree.budget import SETTLED, SETTLED_TYPES, by_part, in_groups
 from bursar.plans.tree.changes import TreeChange
 from bursar.plans.tree.log import apply_log, tree_apply_change_log
 from bursar.plans.tree.pruning import prune_emptied
@@ -316,3 +317,12 @@ def test_apply_log(spark, odd_dir, monkeypatch):
 def test_change_log_is_written(spark, small_dir):
     rows = tree_apply_change_log(spark, small_dir).collect()
     assert len({r["m_id"] for r in rows}) == len({r["mer_node"] for r in rows}) == len(rows) > 0
+
+
+def test_small_parts_are_handed_over_together(spark):
+    parts = spark.range(3000).selectExpr("nullif(id, 7) part", "id")
+    assert in_groups(parts, 3000).select("group").distinct().count() == 7
+    rows = parts.where("id % 3 > 0")
+    asked = parts.where("id % 2 > 0").selectExpr("part", "id seq", "explode(array(1, 2)) n")
+    found = by_part(rows, asked, lambda rows, asked: [{"seq": r["seq"], "m_id": len(rows), "status": str(len(asked))} for r in asked], SETTLED, SETTLED_TYPES)
+    assert Counter((r["seq"], r["m_id"], r["status"]) for r in found.collect()) == {(i, int(i % 3 > 0), "2"): 2 for i in range(1, 3000, 2)}
