@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from bursar.llm.shingles import scramble, shingle_sets
 from bursar.llm.tables import documents, without
 from bursar.operators.components import connected_components
-from bursar.operators.lineage import stage_table
+from bursar.operators.lineage import passing_table, stage_table
 
 WIDTH = 4
 PERCENT = 85
@@ -42,6 +42,8 @@ NEAR_COPY_WIDTH, NEAR_COPY_PERCENT = 5, 80
 CELLS = 1024
 # Sets with one signature are gone through by so many at a time.
 SLICE = 4096
+# A set's signatures are dealt to so many columns. Sets are grouped by one column at a time, so that only its signatures are on the move.
+SIGNATURES = [f"signatures{i}" for i in range(8)]
 
 
 def most_apart(sizes: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -100,18 +102,22 @@ def sketch(found: np.ndarray) -> bytes:
 
 
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): ``n`` shingles, two digests of the set, its sketch (``cells``) and signatures."""
+    """Per row of ``docs`` (doc_id, text): ``n`` shingles, two digests of the set, its sketch (``cells``) and ``SIGNATURES``."""
+    def dealt(found: np.ndarray) -> list[np.ndarray]:
+        column = found % len(SIGNATURES)
+        return [found[column == i] for i in range(len(SIGNATURES))]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 some = batch.iloc[start:start + 1000]
                 rows = [(len(x), int(x.sum(dtype=np.uint64).view(np.int64)), int(scramble(x).sum(dtype=np.uint64).view(np.int64)),
-                         sketch(x), signatures(x, percent)) for x in shingle_sets(list(some["text"]), width)]
-                out = pd.DataFrame(rows, columns=["n", "digest", "digest2", "cells", "signatures"])
+                         sketch(x), *dealt(signatures(x, percent))) for x in shingle_sets(list(some["text"]), width)]
+                out = pd.DataFrame(rows, columns=["n", "digest", "digest2", "cells", *SIGNATURES])
                 yield out.assign(doc_id=some["doc_id"].to_numpy())[["doc_id", *out.columns]]
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        read, "doc_id long, n long, digest long, digest2 long, cells binary, signatures array<long>")
+        read, "doc_id long, n long, digest long, digest2 long, cells binary, " + ", ".join(f"{x} array<long>" for x in SIGNATURES))
 
 
 def may_link(cells: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -150,10 +156,10 @@ def linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
             yield batch.loc[[n <= most_apart(total, percent) for n, total in apart], ["a", "b"]]
 
     ids = stage_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = stage_table(docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi"))
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.mapInPandas(keep, "a long, b long")
+    with passing_table(docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")) as texts:
+        for side in ("a", "b"):
+            pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        return stage_table(pairs.mapInPandas(keep, "a long, b long"))
 
 
 def pairs_across(members: DataFrame, percent: int) -> DataFrame:
@@ -203,18 +209,18 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     that links lead to. Null texts and those without words link with nothing.
     Rows that repeat an id count as one document; other columns are ignored.
     """
-    sets = stage_table(describe(docs, width, percent))
-    alike = ["n", "digest", "digest2"]
-    first = sets.where("n > 0").groupBy(*alike).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    copies = stage_table(sets.join(first, alike).where("doc_id != first").select("doc_id", "first"))
-    own = without(sets.where("n > 0"), copies)
-
     here = Window.partitionBy("signature")
-    shared = stage_table(
-        own.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("id"))
-        .withColumn("size", F.count("*").over(here)).where("size > 1").withColumn("hub", F.min("id").over(here)))
+    with passing_table(describe(docs, width, percent)) as signed:
+        sets = stage_table(signed.drop(*SIGNATURES))
+        alike = ["n", "digest", "digest2"]
+        first = sets.where("n > 0").groupBy(*alike).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+        copies = stage_table(sets.join(first, alike).where("doc_id != first").select("doc_id", "first"))
+        own = without(signed.where("n > 0"), copies)
+        shared = stage_table(*[
+            own.select(F.explode(column).alias("signature"), F.col("doc_id").alias("id"))
+            .withColumn("size", F.count("*").over(here)).where("size > 1").withColumn("hub", F.min("id").over(here)) for column in SIGNATURES])
     near = possible_links(shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent)
-    links = stage_table(linked(stage_table(near), docs, width, percent))
+    links = linked(stage_table(near), docs, width, percent)
     found = connected_components(links)
 
     component = F.coalesce("component", "id")
