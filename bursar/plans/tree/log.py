@@ -26,7 +26,7 @@ from bursar.operators.lineage import stage_table
 from bursar.plans.tree.additions import add_below
 from bursar.plans.tree.budget import Budget, budget_rows, by_part, ways_to_limits, with_amounts
 from bursar.plans.tree.changes import ACT_COLS, LINK_COLS, TreeChange, next_key, save_snapshot
-from bursar.plans.tree.forest import ancestors, descendants, parent_ids
+from bursar.plans.tree.forest import ancestors, descendants
 from bursar.plans.tree.profile import AMOUNT
 from bursar.plans.tree.pruning import close_gaps
 from bursar.session import work_path
@@ -144,7 +144,8 @@ class Part(Budget):
             return {"to_seq": i[0], "to_k": i[1]} if isinstance(i, tuple) else {"to_id": i}
 
         old = [r for r in self.rows.values() if not isinstance(r["m_id"], tuple)]
-        alive = [r for r in self.rows.values() if self.alive(r, LAST)]
+        told = [r for r in self.rows.values() if r["users"] or r["others"] or r["m_id"] in self.lost or isinstance(r["m_id"], tuple)]
+        alive = [r for r in told if self.alive(r, LAST)]
         out = [{"what": "row", "m_id": r["m_id"], "fin": r["fin"]} for r in old if r["m_id"] in self.changed]
         out += [{"what": "gone", "m_id": r["m_id"]} for r in old if r.get("gone")]
         out += [{"what": "lost"} | to(r["m_id"]) for r in alive if r["m_id"] in self.lost]
@@ -164,6 +165,10 @@ class Part(Budget):
 
 def _carry_out_part(rows: list[dict], entries: list[dict]) -> list[dict]:
     part = Part(rows)
+    for e in entries:  # only rows that are named need more than their amounts
+        for kind in ("mer", "parent"):
+            if row := part.rows.get(e[f"{kind}_id"]):
+                row |= e[f"{kind}_values"] | {"mer_name": e[f"{kind}_name"], "mer_code": e[f"{kind}_code"]}
     done = [{"what": "entry", "seq": e["seq"], "status": part.carry_out(e)} for e in sorted(entries, key=lambda e: e["seq"])]
     return done + part.report()
 
@@ -171,9 +176,10 @@ def _carry_out_part(rows: list[dict], entries: list[dict]) -> list[dict]:
 def _parts(acts: DataFrame, members: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rows and the ``entries`` (with ``mer_id`` and ``parent_id``) of all parts, where ``part`` tells which, and the
     ``mtu_id`` of links that parts report one by one."""
-    named = stage_table(entries.select(F.explode(F.array("mer_id", "parent_id")).alias("m_id")).where("m_id IS NOT NULL").distinct())
-    about = named.join(parent_ids(acts), "m_id").join(acts.select("m_id", (F.col("type_fin") == 1).alias("fixed")), "m_id")
-    ways = stage_table(ways_to_limits(acts, about.select(F.explode(F.array("m_id", "parent_m_id")).alias("start_id")).where("start_id IS NOT NULL")))
+    known = stage_table(budget_rows(acts))
+    named = entries.select(F.explode(F.array("mer_id", "parent_id")).alias("m_id")).where("m_id IS NOT NULL").distinct()
+    about = stage_table(named.join(known, "m_id").select("m_id", F.col("parent").alias("parent_m_id"), "fixed"))
+    ways = stage_table(ways_to_limits(known, about.select(F.explode(F.array("m_id", "parent_m_id")).alias("start_id")).where("start_id IS NOT NULL")))
     tops = stage_table(ways.select("start_id", "top").distinct())
     # an activity belongs to the part around it, and to the one below it as well if it is fixed
     around = about.join(tops.select(F.col("start_id").alias("parent_m_id"), F.col("top").alias("around")), "parent_m_id", "left")
@@ -198,7 +204,7 @@ def _parts(acts: DataFrame, members: DataFrame, entries: DataFrame) -> tuple[Dat
         return df.join(groups.withColumnRenamed("id", by), by, "left").withColumn("part", F.coalesce("component", by))
 
     asked = stage_table(placed(tied, "own").select("part", *entries.columns))
-    rows = placed(ways.withColumn("limit", limit("top")), "limit").select("part", "m_id")
+    rows = placed(ways.select("top", "m_id").distinct().withColumn("limit", limit("top")), "limit").select("part", "m_id")
     rows = stage_table(rows.unionByName(placed(around.withColumn("limit", limit("around")), "limit").select("part", "m_id")).distinct())
     users = asked.select("part", F.explode(F.array("usr_id", "new_usr_id")).alias("usr_id")).where("usr_id IS NOT NULL").distinct()
     # links of users that a part's entries name are followed one by one, a row's further links together
@@ -206,9 +212,9 @@ def _parts(acts: DataFrame, members: DataFrame, entries: DataFrame) -> tuple[Dat
                         .join(users.withColumn("known", F.lit(True)), ["part", "usr_id"], "left"))
     held = links.groupBy("part", "m_id").agg(F.collect_set(F.when(F.col("known"), F.col("usr_id"))).alias("users"), F.count_if(F.col("known").isNull()).alias("others"))
     ends = entries.where("op = 'delete_activity' AND mer_id IS NOT NULL").select(F.col("mer_id").alias("anc_id"), "seq")
-    dies = ancestors(acts, named.select(F.col("m_id").alias("start_id"))).join(ends, "anc_id").groupBy(F.col("start_id").alias("m_id")).agg(F.min("seq").alias("dies"))
-    rows = (rows.join(budget_rows(acts), "m_id").join(acts.select("m_id", *VALUES), "m_id")
-            .join(held, ["part", "m_id"], "left").join(dies, "m_id", "left"))
+    above = ancestors(acts, about.select(F.col("m_id").alias("start_id")), known.select("m_id", F.col("parent").alias("parent_m_id")))
+    dies = above.join(ends, "anc_id").groupBy(F.col("start_id").alias("m_id")).agg(F.min("seq").alias("dies"))
+    rows = rows.join(known, "m_id").join(held, ["part", "m_id"], "left").join(dies, "m_id", "left")
     return rows, asked, links.where("known").select("mtu_id")
 
 
@@ -228,11 +234,14 @@ def apply_log(acts: DataFrame, members: DataFrame, holders: DataFrame, log: Data
 
     Other outcomes are ``applied``, ``not_found``, ``not_leaf``, ``not_linked``, ``exists`` and ``linked_amount_declined``.
     """
-    keys = stage_table(acts.where("mer_code IS NOT NULL").groupBy("mer_name", "mer_code").agg(F.count("*").alias("n"), F.min("m_id").alias("id")))
-    entries = check_changes(log, holders).withColumnRenamed("problem", "status")
+    entries = stage_table(check_changes(log, holders).withColumnRenamed("problem", "status"))
+    wanted = entries.select("mer_name", "mer_code").union(entries.select("parent_name", "parent_code")).distinct()
+    # where a key names one activity, the least values are its own
+    values = F.struct(*[F.min(x).alias(x) for x in VALUES if x not in ("mer_name", "mer_code")])
+    keys = stage_table(acts.join(wanted, ["mer_name", "mer_code"]).groupBy("mer_name", "mer_code").agg(
+        F.count("*").alias("n"), F.min("m_id").alias("id"), values.alias("values")))
     for kind in ("mer", "parent"):
-        entries = entries.join(keys.select(*[F.col(old).alias(f"{kind}_{new}") for old, new in (("mer_name", "name"), ("mer_code", "code"), ("n", "n"), ("id", "id"))]),
-                               [f"{kind}_name", f"{kind}_code"], "left")
+        entries = entries.join(keys.toDF(*[f"{kind}_{x.removeprefix('mer_')}" for x in keys.columns]), [f"{kind}_name", f"{kind}_code"], "left")
     several = F.when(F.col("mer_n") > 1, F.when(F.col("op") == "add_activity", "exists").otherwise("ambiguous")).when(F.col("parent_n") > 1, "ambiguous")
     entries = stage_table(entries.withColumn("status", F.coalesce("status", several)).drop("mer_n", "parent_n"))
 

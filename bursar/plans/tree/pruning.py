@@ -45,7 +45,7 @@ def close_gaps(acts: DataFrame, members: DataFrame, losers: DataFrame) -> TreeCh
     single = (parents.where("parent_m_id IS NOT NULL").groupBy("parent_m_id").agg(F.min("m_id").alias("m_id"), F.count("*").alias("n")).where("n = 1")
               .join(rows_on_cycles(parents), "m_id", "left_anti"))
     merged = stage_table(_highest_losers(single.select("m_id", "parent_m_id"), losers))
-    result = merge_into_targets(acts, members, merged, recode=False)
+    result = merge_into_targets(acts, members, merged, recode=False, parents=parents)
     tops = losers.join(merged, "m_id", "left_anti").select(F.col("m_id").alias("start_id"))
     return TreeChange(recode_below(stage_table(result.activities), stage_table(tops)), result.members)
 

@@ -12,6 +12,7 @@ from bursar.plans.tree import jobs
 from bursar.plans.tree.additions import import_additions
 from bursar.plans.tree.budget import SETTLED, SETTLED_TYPES, by_part, in_groups
 from bursar.plans.tree.changes import TreeChange
+from bursar.plans.tree.forest import ancestors
 from bursar.plans.tree.log import apply_log, tree_apply_change_log
 from bursar.plans.tree.pruning import prune_emptied
 from bursar.sources.ingest import check_changes, read_changes
@@ -326,3 +327,17 @@ def test_small_parts_are_handed_over_together(spark):
     asked = parts.where("id % 2 > 0").selectExpr("part", "id seq", "explode(array(1, 2)) n")
     found = by_part(rows, asked, lambda rows, asked: [{"seq": r["seq"], "m_id": len(rows), "status": str(len(asked))} for r in asked], SETTLED, SETTLED_TYPES)
     assert Counter((r["seq"], r["m_id"], r["status"]) for r in found.collect()) == {(i, int(i % 3 > 0), "2"): 2 for i in range(1, 3000, 2)}
+
+
+def test_ways_up_meet_every_row_once(spark):
+    # 1 to 4 lead into the cycle of 5, 6 and 7; 9 is its own parent; 11 hangs below the root 10
+    parents = {1: 2, 2: 3, 3: 4, 4: 5, 5: 6, 6: 7, 7: 5, 9: 9, 11: 10}
+    known = spark.createDataFrame([(i, parents.get(i)) for i in range(1, 12)], "m_id long, parent_m_id long")
+    want = set()
+    for start in range(1, 12):
+        way = [start]
+        while (up := parents.get(way[-1])) and up not in way:
+            way.append(up)
+        want |= {(start, i, distance) for distance, i in enumerate(way)}
+    found = [tuple(r) for r in ancestors(known.select("m_id"), parents=known).collect()]
+    assert len(found) == len(want) and set(found) == want
